@@ -104,6 +104,23 @@ def date_columns(df: DataFrame, prefix: str = "d_", fmt: str = "%Y_%m_%d") -> li
     return out
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def series_generator(pairs: Sequence[tuple[str, _dt.date]], date_name: str, value: str, value_sql: str = "{c}") -> str:
+    """SQL generator turning date-named columns into ``(date, value)`` rows.
+
+    Written as one SQL expression (``inline`` over an array of structs with
+    literal dates) so that a table with hundreds of day columns is analysed
+    once, instead of building hundreds of column objects one call at a time.
+    """
+    items = ", ".join(
+        f"struct(DATE'{d.isoformat()}' AS {_q(date_name)}, {value_sql.format(c=_q(c))} AS {_q(value)})" for c, d in pairs
+    )
+    return f"inline(array({items}))"
+
+
 def wide_to_series(
     df: DataFrame,
     id_col: str,
@@ -111,30 +128,32 @@ def wide_to_series(
     fmt: str = "%Y_%m_%d",
     value: str = "value",
     date_name: str = "date",
-    value_expr=None,
+    value_sql: str = "{c}",
 ) -> DataFrame:
     """Date-named columns to ``(id, date, value)`` rows.
 
     The dates are parsed once from the column names and become literals, so
-    each row only pairs a literal with a cell; ``inline`` over an array of
-    structs generates the rows inside the same code-generated stage.
-    ``value_expr`` optionally transforms each cell (e.g. a masked log).
+    each row only pairs a literal with a cell, inside the scan's code-generated
+    stage.  ``value_sql`` optionally transforms each cell, with ``{c}``
+    standing for the column (e.g. ``CASE WHEN {c} > 0 THEN log10({c}) END``).
     """
     pairs = date_columns(df, prefix, fmt)
     if not pairs:
         raise ValueError(f"no columns named {prefix}<date>")
-    fn = value_expr or (lambda c: c)
-    structs = [
-        F.struct(F.lit(d).alias(date_name), fn(F.col(f"`{c}`")).alias(value)) for c, d in pairs
-    ]
-    return df.select(F.col(id_col), F.inline(F.array(*structs)))
+    return df.selectExpr(_q(id_col), series_generator(pairs, date_name, value, value_sql))
+
+
+def column_sums(df: DataFrame, cols: Sequence[str], cast: str = "bigint") -> DataFrame:
+    """One row with the sum of each column (0 when there are no rows), from one aggregation."""
+    return df.selectExpr(*[f"CAST(coalesce(sum({_q(c)}), 0) AS {cast}) AS {_q(c)}" for c in cols])
 
 
 def row_stats(cols: Sequence[str]) -> tuple[Column, Column]:
     """Sum and mean across columns of one row; null when any input is null.
 
-    Folds an array with ``aggregate`` instead of building a deep ``+`` tree.
+    Folds an array with ``aggregate`` (one SQL expression) instead of building
+    a deep ``+`` tree.
     """
-    arr = F.array(*[F.col(f"`{c}`").cast("long") for c in cols])
-    total = F.aggregate(arr, F.lit(0).cast("long"), lambda acc, x: acc + x)
+    arr = ", ".join(f"CAST({_q(c)} AS BIGINT)" for c in cols)
+    total = F.expr(f"aggregate(array({arr}), CAST(0 AS BIGINT), (acc, x) -> acc + x)")
     return total, total / F.lit(len(cols))
