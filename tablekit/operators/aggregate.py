@@ -93,13 +93,11 @@ def crosstab(df: DataFrame, row: str, col: str, name: str = "n", wide: bool = Fa
         schema = f"`{row}` {kept.schema[row].dataType.simpleString()}, `{col}` {kept.schema[col].dataType.simpleString()}, `{name}` bigint"
         return kept.sparkSession.createDataFrame([], schema)
     labels = {lv: f"__lv{i}" for i, lv in enumerate(levels)}
-    wide_df = (
-        kept.groupBy(row)
-        .pivot(col, levels)
-        .agg(F.count(F.lit(1)))
-        .na.fill(0, subset=[str(lv) for lv in levels] if all(isinstance(lv, str) for lv in levels) else None)
+    wide_df = kept.groupBy(row).pivot(col, levels).agg(F.count(F.lit(1)))
+    pivoted = [c for c in wide_df.columns if c != row]
+    renamed = wide_df.select(
+        row, *[F.coalesce(F.col(f"`{pcol}`"), F.lit(0)).cast("long").alias(labels[lv]) for pcol, lv in zip(pivoted, levels)]
     )
-    renamed = wide_df.select(row, *[F.coalesce(F.col(f"`{lv}`"), F.lit(0)).cast("long").alias(labels[lv]) for lv in levels])
     if wide:
         return renamed.withColumnsRenamed({labels[lv]: str(lv) for lv in levels})
     stacked = F.inline(
