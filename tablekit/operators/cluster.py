@@ -286,7 +286,9 @@ def leaf_order(merges: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFra
     ).withColumn("right_size", F.coalesce("right_size", F.lit(1)))
     m = m.withColumn("left_size", F.col("size") - F.col("right_size"))
     # node keys: leaves are ("L", id) -> encoded as -(id + 1); steps are positive step numbers
-    leaf_key = lambda c: -(F.col(c) + 1)
+    def leaf_key(c: str):
+        return -(F.col(c) + 1)
+
     left_child = F.when(F.col("prev_left").isNotNull(), F.col("prev_left")).otherwise(leaf_key("left_id"))
     right_child = F.when(F.col("right_step").isNotNull(), F.col("right_step")).otherwise(leaf_key("right_id"))
     edges = m.select(left_child.alias("node"), F.col("step").alias("parent"), F.lit(0.0).alias("w")).unionByName(
