@@ -211,6 +211,11 @@ def abv_cross_validation_report(cv: DataFrame) -> DataFrame:
     return fold_metrics(cv, "abv", "cv_prediction")
 
 
+def abv_cross_validation_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out RMSE, MAE and squared correlation of the linear ABV model per fold and overall."""
+    return abv_cross_validation_report(abv_cross_validation(spark, folder))
+
+
 def abv_random_forest_fit(spark: SparkSession, folder: str, seed: int = 42):
     """Forest on IBU and can size (categorical) tuned by ten-fold cross-validation.
 
@@ -224,6 +229,12 @@ def abv_random_forest_fit(spark: SparkSession, folder: str, seed: int = 42):
     return pred, report
 
 
+def abv_random_forest_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """Each forest setting tried, with its cross-validated RMSE, MAE and R squared; the chosen one marked."""
+    _pred, report = abv_random_forest_fit(spark, folder)
+    return report
+
+
 def abv_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Per merged beer: ABV and the tuned, seeded forest's prediction."""
     pred, _report = abv_random_forest_fit(spark, folder)

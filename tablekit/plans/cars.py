@@ -138,6 +138,11 @@ def silhouette_summary(sil: DataFrame) -> DataFrame:
     return per.unionByName(overall)
 
 
+def car_silhouette_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean silhouette width per k-medoids cluster and over all cars (cluster null)."""
+    return silhouette_summary(car_silhouette(spark, folder))
+
+
 def car_cluster_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Cars per (hierarchical cluster, k-medoids cluster), zero cells included."""
     h = car_hclust_groups(spark, folder).withColumnRenamed("cluster", "hclust_cluster")

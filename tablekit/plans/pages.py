@@ -141,6 +141,11 @@ def top_pages_weekday_means(daily: DataFrame) -> DataFrame:
     return daily.groupBy("weekday").agg(F.avg("total_views").alias("mean_views")).orderBy(F.col("mean_views").desc())
 
 
+def top_pages_weekday_mean_views(spark: SparkSession, folder: str, n: int = 50000) -> DataFrame:
+    """Weekday means of the daily totals of the ``n`` most viewed complete pages, highest first."""
+    return top_pages_weekday_means(top_pages_deseasonalized(spark, folder, n))
+
+
 def page_log_views(spark: SparkSession, folder: str) -> DataFrame:
     """Base-10 log of every cell of every page (complete or not), null for missing or non-positive cells."""
     return wide_to_series(
