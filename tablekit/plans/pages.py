@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from tablekit.functions.scalars import weekday_name
 from tablekit.operators.distributions import deseasonalize
 from tablekit.operators.order import top_with_ties
-from tablekit.operators.reshape import column_sums, date_columns, row_stats, series_generator, wide_to_series
+from tablekit.operators.reshape import date_columns, row_stats, series_generator, wide_to_series
 from tablekit.operators.windows import ecdf
 from tablekit.sources.files import table
 
@@ -87,17 +87,24 @@ def extreme_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     )
 
 
-def _daily_sums(df: DataFrame, *extra: str) -> DataFrame:
-    """One row per day column: the column's sum over the given pages (0 when there are none).
+def _calendar(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """The days named by the day columns (read from the schema, one row per column)."""
+    return spark.createDataFrame([(d,) for _c, d in date_columns(df, PREFIX, DATE_FORMAT)], "view_date date")
 
-    ``extra`` aggregate expressions (SQL text) are carried along on every row.
+
+def _daily_sums(df: DataFrame) -> DataFrame:
+    """One row per day column: the sum of that day over the given pages (0 when there are none).
+
+    The day cells are generated and summed per day inside the scan stage
+    (partial aggregation), so only one partial sum per day and task is
+    shuffled; the calendar from the schema supplies days without pages.
     """
     pairs = date_columns(df, PREFIX, DATE_FORMAT)
-    sums = column_sums(df, [c for c, _d in pairs]) if not extra else df.selectExpr(
-        *extra, *[f"CAST(coalesce(sum(`{c}`), 0) AS BIGINT) AS `{c}`" for c, _d in pairs]
+    cells = df.selectExpr(series_generator(pairs, "view_date", "views"))
+    sums = cells.groupBy("view_date").agg(F.sum("views").alias("total_views"))
+    return _calendar(df.sparkSession, df).join(sums, "view_date", "left").select(
+        "view_date", F.coalesce("total_views", F.lit(0)).cast("long").alias("total_views")
     )
-    names = [e.rsplit(" AS ", 1)[-1] for e in extra]
-    return sums.selectExpr(*names, series_generator(pairs, "view_date", "total_views"))
 
 
 def daily_total_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +138,8 @@ def selected_top_pages(spark: SparkSession, folder: str, n: int = 50000) -> Data
 def top_pages_deseasonalized(spark: SparkSession, folder: str, n: int = 50000) -> DataFrame:
     """Raw and weekday-adjusted daily totals over the ``n`` most viewed complete pages."""
     chosen = selected_top_pages(spark, folder, n)
-    daily = _daily_sums(chosen, "count(1) AS n_pages")
+    counted = chosen.agg(F.count(F.lit(1)).alias("n_pages"))
+    daily = _daily_sums(chosen).crossJoin(F.broadcast(counted))
     adjusted = deseasonalize(daily, "view_date", "total_views", name="adjusted_views")
     return adjusted.select("view_date", "weekday", "n_pages", "total_views", "adjusted_views").orderBy("view_date")
 
