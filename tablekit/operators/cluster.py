@@ -23,20 +23,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablekit.session import scratch_path
+from tablekit.session import materialize
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise a working table as Parquet under the shared checkpoint folder and read it back.
+    """Materialise a working table under the shared checkpoint folder and read it back.
 
     This cuts the lineage like ``DataFrame.checkpoint`` but gives the planner
     true file sizes: a checkpointed plan keeps the size estimates of the plan
     it replaced, and those estimates multiply round after round.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "round")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return materialize(df, "round")
 
 
 # -- standardising -------------------------------------------------------------

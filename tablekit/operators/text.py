@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.functions.scalars import tokens
+from tablekit.session import materialize
 
 
 def word_count(df: DataFrame, text: str, mode: str = "long", name: str = "word") -> DataFrame:
@@ -54,15 +55,18 @@ def distinctive_words(
 
     Only words with ``n_all > min_count`` that occur in the segment are
     reported.  One aggregation per word counts every segment at once
-    (conditional counts); the corpus and segment totals are sums over that
-    word table, taken before the frequency cut, and arrive as a one-row
-    broadcast.
+    (conditional counts); that word table is written once to the checkpoint
+    folder, because both the totals (sums over it, taken before the
+    frequency cut, broadcast as one row) and the scores read it.
     """
     names = list(segments)
     flags = [F.when(cond, F.lit(True)).otherwise(F.lit(False)).alias(f"__in_{i}") for i, cond in enumerate(segments.values())]
     words = df.select(F.explode(tokens(text, mode)).alias("word"), *flags)
-    per_word = words.groupBy("word").agg(
-        F.count(F.lit(1)).alias("n_all"), *[F.count_if(F.col(f"__in_{i}")).alias(f"n_{i}") for i in range(len(names))]
+    per_word = materialize(
+        words.groupBy("word").agg(
+            F.count(F.lit(1)).alias("n_all"), *[F.count_if(F.col(f"__in_{i}")).alias(f"n_{i}") for i in range(len(names))]
+        ),
+        "word-counts",
     )
     totals = per_word.agg(
         F.sum("n_all").alias("tot_all"), *[F.sum(f"n_{i}").alias(f"tot_{i}") for i in range(len(names))]
@@ -92,11 +96,15 @@ def frequent_words(df: DataFrame, text: str, share: float = 0.001, mode: str = "
     """Words making up at least ``share`` of all tokens, with their counts.
 
     Counts are exact (per-task combined, then merged), which is within any
-    error allowance of an approximate frequent-items answer; the total token
-    count is a one-row aggregate of the word table.
+    error allowance of an approximate frequent-items answer; the word table
+    is written once to the checkpoint folder and read twice, for the total
+    token count (a one-row aggregate) and for the threshold filter.
     """
     toks = tokens(text, mode, lower=lower)
-    counts = df.select(F.explode(toks).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("approx_n"))
+    counts = materialize(
+        df.select(F.explode(toks).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("approx_n")),
+        "word-counts",
+    )
     total = counts.agg(F.sum("approx_n").alias("__total"))
     return (
         counts.crossJoin(F.broadcast(total))

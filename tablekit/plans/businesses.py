@@ -35,8 +35,17 @@ def reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_reviews(df: DataFrame) -> DataFrame:
-    """Each ``review_id`` once (repeated deliveries are identical copies)."""
-    return df.dropDuplicates(["review_id"])
+    """Each ``review_id`` once.
+
+    Repeated deliveries are identical copies, so removing duplicate rows of
+    any projection that keeps ``review_id`` leaves one row per review.  A
+    plain ``distinct`` is a hash aggregation on the row that drops copies
+    inside each task before the shuffle, unlike keeping the first row per
+    id, which needs a sort.
+    """
+    if "review_id" not in df.columns:
+        raise ValueError("unique_reviews needs the review_id column")
+    return df.distinct()
 
 
 def listed_businesses(spark: SparkSession, folder: str) -> DataFrame:
