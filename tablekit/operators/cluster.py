@@ -156,22 +156,23 @@ def agglomerate(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
         if max_rounds is not None and rnd > max_rounds:
             raise RuntimeError("average linkage did not finish within the round limit")
         d = state.withColumn("d", F.col("s") / (F.col("na") * F.col("nb")))
-        both = d.select(F.col("a").alias("x"), F.col("b").alias("y"), "d").unionByName(
-            d.select(F.col("b").alias("x"), F.col("a").alias("y"), "d")
+        both = d.select(F.col("a").alias("x"), F.col("na").alias("nx"), F.col("b").alias("y"), F.col("nb").alias("ny"), "d").unionByName(
+            d.select(F.col("b").alias("x"), F.col("nb").alias("nx"), F.col("a").alias("y"), F.col("na").alias("ny"), "d")
         )
-        nn = both.groupBy("x").agg(F.min(F.struct("d", "y")).alias("m")).select("x", F.col("m.y").alias("y"), F.col("m.d").alias("d"))
-        mutual = (
-            nn.alias("p").join(nn.alias("q"), (F.col("p.y") == F.col("q.x")) & (F.col("q.y") == F.col("p.x")))
-            .where(F.col("p.x") < F.col("p.y"))
-            .select(F.col("p.x").alias("left_id"), F.col("p.y").alias("right_id"), F.col("p.d").alias("height"))
+        nn = both.groupBy("x", "nx").agg(F.min(F.struct("d", "y", "ny")).alias("m")).select(
+            "x", "nx", F.col("m.y").alias("y"), F.col("m.ny").alias("ny"), F.col("m.d").alias("d")
         )
-        sizes = d.select(F.col("a").alias("c"), F.col("na").alias("n")).unionByName(
-            d.select(F.col("b").alias("c"), F.col("nb").alias("n"))
-        ).distinct()
+        back = nn.select(F.col("x").alias("y"), F.col("y").alias("x"))
         step_merges = _checkpoint(
-            mutual.join(sizes.withColumnRenamed("c", "left_id").withColumnRenamed("n", "nl"), "left_id")
-            .join(sizes.withColumnRenamed("c", "right_id").withColumnRenamed("n", "nr"), "right_id")
-            .select("left_id", "right_id", "height", (F.col("nl") + F.col("nr")).alias("size"), F.lit(rnd).alias("round"))
+            nn.join(back, ["x", "y"], "left_semi")
+            .where(F.col("x") < F.col("y"))
+            .select(
+                F.col("x").alias("left_id"),
+                F.col("y").alias("right_id"),
+                F.col("d").alias("height"),
+                (F.col("nx") + F.col("ny")).alias("size"),
+                F.lit(rnd).alias("round"),
+            )
         )
         merges.append(step_merges)
         rename = step_merges.select(F.col("right_id").alias("old"), F.col("left_id").alias("new"), F.col("size").alias("new_size"))
@@ -478,3 +479,28 @@ def project(df: DataFrame, zcols: Sequence[str], axes: np.ndarray, names: Sequen
             expr = term if expr is None else expr + term
         outs.append(expr.alias(name))
     return df.select(*keep, *outs)
+
+
+def project_2d(df: DataFrame, id_col: str, features: Sequence[str]) -> tuple[DataFrame, np.ndarray]:
+    """First two principal components of the standardised features per row, and the variance shares.
+
+    Returns ``(rows (id, pc1, pc2), shares of total variance of the two components)``.
+    """
+    zcols = [f"__z{i}" for i in range(len(features))]
+    z = standardize(df, features, zcols, keep=[id_col])
+    vals, vecs = principal_axes(z, zcols)
+    shares = vals[:2] / vals.sum() if vals.sum() else np.full(2, np.nan)
+    return project(z, zcols, vecs[:, :2], ["pc1", "pc2"], keep=[id_col]), shares
+
+
+def heatmap_cells(df: DataFrame, id_col: str, features: Sequence[str], metric: str = "euclidean") -> DataFrame:
+    """``(id, feature, z, row_order)``: z-scores with rows in the leaf order of an average-linkage tree on them."""
+    zcols = [f"__z{i}" for i in range(len(features))]
+    z = standardize(df, features, zcols, keep=[id_col])
+    merges = agglomerate(pairwise_distance(z, id_col, zcols, metric))
+    order = leaf_order(merges, z.select(id_col), id_col=id_col)
+    cells = z.select(
+        id_col,
+        F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(zc).alias("z")) for f, zc in zip(features, zcols)])),
+    )
+    return cells.join(order, id_col).select(id_col, "feature", "z", "row_order")

@@ -364,3 +364,16 @@ def random_forest(
     report = spark.createDataFrame(report_rows, "settings string, cv_rmse double, cv_mae double, cv_r_squared double, chosen boolean")
     predictions = cv.bestModel.transform(prepared).drop("__features", "__fold0", *[f"{f}__idx" for f in factors])
     return cv.bestModel, predictions, report
+
+
+def linear_regression(df: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str] = ()) -> DataFrame:
+    """Least squares with dummy-coded factors as a coefficient table (estimates, errors, t, p, R squared)."""
+    return coefficient_table(df.sparkSession, fit_ols(df, label, numeric, categorical))
+
+
+def cross_validate(
+    df: DataFrame, id_col: str, label: str, numeric: Sequence[str], categorical: Sequence[str] = (), folds: int = 10
+) -> tuple[DataFrame, DataFrame]:
+    """Held-out least-squares predictions and their per-fold and overall RMSE, MAE and R squared."""
+    pred = cross_validate_ols(df, id_col, label, numeric, categorical, folds)
+    return pred, fold_metrics(pred, label, "cv_prediction")

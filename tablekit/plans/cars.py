@@ -17,9 +17,9 @@ from tablekit.operators.cluster import (
     agglomerate,
     assign_to_medoids,
     cut_tree,
+    heatmap_cells,
     kmeans,
     kmedoids,
-    leaf_order,
     pairwise_distance,
     principal_axes,
     project,
@@ -178,11 +178,4 @@ def car_pca_variance_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def car_heatmap_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Standardised feature cells with rows in the leaf order of an average-linkage tree on z-scores."""
-    z = standardize(kept_cars(spark, folder), FEATURES, Z_NAMES, keep=["car_id"])
-    merges = agglomerate(pairwise_distance(z, "car_id", Z_NAMES, "euclidean"))
-    order = leaf_order(merges, z.select("car_id"), id_col="car_id")
-    cells = z.select(
-        "car_id",
-        F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(zc).alias("z")) for f, zc in zip(FEATURES, Z_NAMES)])),
-    )
-    return cells.join(order, "car_id").select("car_id", "feature", "z", "row_order")
+    return heatmap_cells(kept_cars(spark, folder), "car_id", FEATURES, "euclidean")
