@@ -80,8 +80,9 @@ def distinctive_words(
                     F.struct(
                         F.lit(nm).alias("segment"),
                         F.col(f"n_{i}").alias("n_seg"),
-                        (
-                            F.ln(F.col(f"n_{i}") / F.col(f"tot_{i}")) - F.ln(F.col("n_all") / F.col("tot_all"))
+                        F.when(
+                            F.col(f"n_{i}") > 0,
+                            F.ln(F.col(f"n_{i}") / F.col(f"tot_{i}")) - F.ln(F.col("n_all") / F.col("tot_all")),
                         ).alias("score"),
                     )
                     for i, nm in enumerate(names)

@@ -52,6 +52,7 @@ def complete_beers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def complete_breweries(spark: SparkSession, folder: str) -> DataFrame:
+    """Breweries with all four fields present (``brewery_id`` is unique in the table)."""
     return table(spark, folder, "breweries", BREWERY_SCHEMA).na.drop()
 
 
@@ -379,7 +380,7 @@ WHERE n = (SELECT max(n) FROM c c2 WHERE c2.style = c.style)
 def breweries_per_state(spark: SparkSession, folder: str) -> DataFrame:
     """Complete breweries per state as stored (leading space kept), largest first."""
     return (
-        complete_breweries(spark, folder).dropDuplicates(["brewery_id"])
+        complete_breweries(spark, folder)
         .groupBy("state").agg(F.count(F.lit(1)).alias("n_breweries"))
         .orderBy(F.col("n_breweries").desc(), "state")
     )
@@ -394,7 +395,7 @@ WHERE brewery_id IS NOT NULL AND name IS NOT NULL AND city IS NOT NULL AND state
 def breweries_per_city(spark: SparkSession, folder: str) -> DataFrame:
     """Complete breweries per city name (same-named cities in different states merged), largest first."""
     return (
-        complete_breweries(spark, folder).dropDuplicates(["brewery_id"])
+        complete_breweries(spark, folder)
         .groupBy("city").agg(F.count(F.lit(1)).alias("n_breweries"))
         .orderBy(F.col("n_breweries").desc(), "city")
     )

@@ -146,7 +146,7 @@ FROM grid g LEFT JOIN cnt c USING (segment, reach)
 
 def write_reviewer_histograms(df: DataFrame, path: str) -> None:
     """One headed CSV file per segment (folders ``segment=<name>``), rows in reach order."""
-    write_csv(df.orderBy("segment", "reach"), path, partition_by=["segment"])
+    write_csv(df, path, order_by=["reach"], partition_by=["segment"])
 
 
 # -- business directory summaries --------------------------------------------

@@ -39,8 +39,8 @@ K = 3
 
 
 def kept_cars(spark: SparkSession, folder: str) -> DataFrame:
-    """Cars with all six features present, one row per car."""
-    return table(spark, folder, "cars", CAR_SCHEMA).na.drop(subset=FEATURES).dropDuplicates(["car_id"])
+    """Cars with all six features present (``car_id`` is unique in the table)."""
+    return table(spark, folder, "cars", CAR_SCHEMA).na.drop(subset=FEATURES)
 
 
 def car_standardize(spark: SparkSession, folder: str) -> DataFrame:

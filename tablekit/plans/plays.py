@@ -34,9 +34,14 @@ def plays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_plays(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
-    """Each play once, with an offensive team."""
+    """Each play once, with an offensive team.
+
+    Repeated deliveries are identical rows, so a hash ``distinct`` over the
+    needed columns (which keep ``play_id``) leaves one row per play and drops
+    copies inside each task before the shuffle.
+    """
     keep = ["play_id", "posteam", *cols]
-    return plays(spark, folder).select(*keep).where(F.col("posteam").isNotNull()).dropDuplicates(["play_id"])
+    return plays(spark, folder).select(*keep).where(F.col("posteam").isNotNull()).distinct()
 
 
 def team_mean_margin(spark: SparkSession, folder: str) -> DataFrame:

@@ -191,13 +191,15 @@ def write_lines(
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[Column | str] = (), partition_by: Sequence[str] = ()) -> None:
     """CSV with a header row; with ``partition_by`` one folder (and file) per value."""
-    out = df.orderBy(*order_by) if order_by else df
-    writer = out
     if partition_by:
-        writer = out.repartition(*partition_by)
-        writer.write.mode("overwrite").option("header", True).partitionBy(*partition_by).csv(path)
+        # one task per value, rows sorted inside it, so each folder gets one ordered file
+        out = df.repartition(*partition_by)
+        if order_by:
+            out = out.sortWithinPartitions(*order_by)
+        out.write.mode("overwrite").option("header", True).partitionBy(*partition_by).csv(path)
         return
-    writer.write.mode("overwrite").option("header", True).csv(path)
+    out = df.orderBy(*order_by) if order_by else df
+    out.write.mode("overwrite").option("header", True).csv(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:

@@ -108,3 +108,10 @@ def test_frequent_words(spark, sf_mid, corpus):
     got = {r["word"]: r["approx_n"] for r in RT.frequent_words_approx(spark, sf_mid).collect()}
     assert {w for w, k in c.items() if k >= 0.001 * n} <= set(got)
     assert all(c[w] >= 0.0005 * n and abs(c[w] - k) <= 0.0005 * n for w, k in got.items())
+
+
+def test_empty_segment_gives_no_rows(spark):
+    seg = spark.createDataFrame([("a a b", 0), ("a b b c", 0)], "t string, s int")
+    got = distinctive_words(seg, "t", {"none": seg.s == 1, "all": seg.s == 0}, min_count=1).collect()
+    assert {r["segment"] for r in got} == {"all"}
+    assert all(abs(r["score"]) < 1e-12 for r in got)
