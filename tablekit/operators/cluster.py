@@ -149,9 +149,8 @@ def agglomerate(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
     )
     merges: list[DataFrame] = []
     rnd = 0
-    while True:
-        if state.isEmpty():
-            break
+    remaining = state.count()
+    while remaining > 0:
         rnd += 1
         if max_rounds is not None and rnd > max_rounds:
             raise RuntimeError("average linkage did not finish within the round limit")
@@ -163,7 +162,7 @@ def agglomerate(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
             "x", "nx", F.col("m.y").alias("y"), F.col("m.ny").alias("ny"), F.col("m.d").alias("d")
         )
         back = nn.select(F.col("x").alias("y"), F.col("y").alias("x"))
-        step_merges = _checkpoint(
+        step_merges = (
             nn.join(back, ["x", "y"], "left_semi")
             .where(F.col("x") < F.col("y"))
             .select(
@@ -171,10 +170,8 @@ def agglomerate(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
                 F.col("y").alias("right_id"),
                 F.col("d").alias("height"),
                 (F.col("nx") + F.col("ny")).alias("size"),
-                F.lit(rnd).alias("round"),
             )
         )
-        merges.append(step_merges)
         rename = step_merges.select(F.col("right_id").alias("old"), F.col("left_id").alias("new"), F.col("size").alias("new_size"))
         grow = step_merges.select(F.col("left_id").alias("old"), F.col("size").alias("new_size"))
         ra = rename.select(F.col("old").alias("a"), F.col("new").alias("a2"), F.col("new_size").alias("na2"))
@@ -182,8 +179,7 @@ def agglomerate(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
         ga = grow.select(F.col("old").alias("a"), F.col("new_size").alias("ga"))
         gb = grow.select(F.col("old").alias("b"), F.col("new_size").alias("gb"))
         moved = (
-            state.join(F.broadcast(ra), "a", "left").join(F.broadcast(rb), "b", "left")
-            .join(F.broadcast(ga), "a", "left").join(F.broadcast(gb), "b", "left")
+            state.join(ra, "a", "left").join(rb, "b", "left").join(ga, "a", "left").join(gb, "b", "left")
             .select(
                 F.coalesce("a2", "a").alias("a"),
                 F.coalesce("b2", "b").alias("b"),
@@ -193,7 +189,7 @@ def agglomerate(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
             )
             .where(F.col("a") != F.col("b"))
         )
-        state = _checkpoint(
+        next_pairs = (
             moved.select(
                 F.least("a", "b").alias("a"),
                 F.greatest("a", "b").alias("b"),
@@ -204,6 +200,29 @@ def agglomerate(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
             .groupBy("a", "b")
             .agg(F.sum("s").alias("s"), F.first("na").alias("na"), F.first("nb").alias("nb"))
         )
+        # one written table per round holds both the merges ("m") and the next pair table ("p")
+        written = _checkpoint(
+            next_pairs.select(F.lit("p").alias("kind"), "a", "b", "s", "na", "nb").unionByName(
+                step_merges.select(
+                    F.lit("m").alias("kind"),
+                    F.col("left_id").alias("a"),
+                    F.col("right_id").alias("b"),
+                    F.col("height").alias("s"),
+                    F.col("size").alias("na"),
+                    F.lit(rnd).cast("long").alias("nb"),
+                )
+            )
+        )
+        counts = {r["kind"]: r["n"] for r in written.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if not counts.get("m"):
+            raise RuntimeError("average linkage found no mutual nearest pair; the distance table is not complete")
+        remaining = counts.get("p", 0)
+        state = written.where(F.col("kind") == "p").drop("kind")
+        merges.append(
+            written.where(F.col("kind") == "m").select(
+                F.col("a").alias("left_id"), F.col("b").alias("right_id"), F.col("s").alias("height"), F.col("na").alias("size")
+            )
+        )
     if not merges:
         return spark.createDataFrame([], "step int, left_id bigint, right_id bigint, height double, size bigint")
     table = merges[0]
