@@ -250,15 +250,16 @@ def _pointer_jump(links: DataFrame) -> DataFrame:
             cur.select(F.col("node").alias("p"), F.col("parent").alias("pp"), F.col("w").alias("pw")),
             F.col("c.parent") == F.col("p"),
         )
-        nxt = step.select(
-            F.col("c.node").alias("node"),
-            F.col("pp").alias("parent"),
-            (F.col("c.w") + F.when(F.col("c.parent") != F.col("c.node"), F.col("pw")).otherwise(F.lit(0.0))).alias("w"),
+        nxt = _checkpoint(
+            step.select(
+                F.col("c.node").alias("node"),
+                F.col("pp").alias("parent"),
+                (F.col("c.w") + F.when(F.col("c.parent") != F.col("c.node"), F.col("pw")).otherwise(F.lit(0.0))).alias("w"),
+                (F.col("pp") != F.col("c.parent")).alias("__moved"),
+            )
         )
-        nxt = _checkpoint(nxt)
-        changed = nxt.alias("n").join(cur.alias("o"), "node").where(F.col("n.parent") != F.col("o.parent")).limit(1).count()
-        cur = nxt
-        if changed == 0:
+        cur = nxt.drop("__moved")
+        if nxt.where(F.col("__moved")).limit(1).count() == 0:
             return cur
 
 

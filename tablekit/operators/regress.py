@@ -309,14 +309,17 @@ def random_forest(
     folds: int = 10,
     seed: int = 42,
     num_trees: int = 50,
+    report: bool = True,
 ):
     """Seeded random-forest regression tuned by cross-validation over a small grid.
 
     Factors are indexed and marked categorical so trees split on level sets.
     Folds are the balanced hashed folds of :func:`assign_folds`.  Returns
-    ``(model, predictions, report)``: the forest refitted on all rows, the
-    input with ``prediction``, and one row per grid setting with its
-    cross-validated RMSE, MAE and R squared (``chosen`` marks the best).
+    ``(model, predictions, report)``: the forest refitted on all rows with the
+    chosen settings, the input with ``prediction``, and (when ``report``) one
+    row per grid setting with its cross-validated RMSE; the chosen setting
+    also gets its cross-validated MAE and R squared, from the held-out
+    predictions of its fold models.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.evaluation import RegressionEvaluator
@@ -348,22 +351,32 @@ def random_forest(
         foldCol="__fold0",
         seed=seed,
         parallelism=4,
-        collectSubModels=True,
+        collectSubModels=report,
     ).fit(prepared)
     best = int(np.argmin(cv.avgMetrics))
     spark = df.sparkSession
-    report_rows = []
-    for i, pm in enumerate(maps):
+    report_df = None
+    if report:
         held = None
         for k in range(folds):
-            part = cv.subModels[k][i].transform(prepared.where(F.col("__fold0") == k))
+            part = cv.subModels[k][best].transform(prepared.where(F.col("__fold0") == k)).select(label, "prediction")
             held = part if held is None else held.unionByName(part)
-        m = fold_metrics(held, label, "prediction").where(F.col("fold") == "all").first()
-        settings = ", ".join(f"{p.name}={v}" for p, v in pm.items())
-        report_rows.append((settings, float(m["rmse"]), float(m["mae"]), _f(m["r_squared"]), i == best))
-    report = spark.createDataFrame(report_rows, "settings string, cv_rmse double, cv_mae double, cv_r_squared double, chosen boolean")
+        y, p = F.col(label), F.col("prediction")
+        m = held.agg(
+            F.avg(F.abs(y - p)).alias("mae"), F.pow(F.corr(y, p), 2).alias("r2")
+        ).first()
+        rows = []
+        for i, pm in enumerate(maps):
+            settings = ", ".join(f"{prm.name}={v}" for prm, v in pm.items())
+            chosen = i == best
+            rows.append(
+                (settings, float(cv.avgMetrics[i]), _f(m["mae"]) if chosen else None, _f(m["r2"]) if chosen and m["r2"] is not None else None, chosen)
+            )
+        report_df = spark.createDataFrame(
+            rows, "settings string, cv_rmse double, cv_mae double, cv_r_squared double, chosen boolean"
+        )
     predictions = cv.bestModel.transform(prepared).drop("__features", "__fold0", *[f"{f}__idx" for f in factors])
-    return cv.bestModel, predictions, report
+    return cv.bestModel, predictions, report_df
 
 
 def linear_regression(df: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str] = ()) -> DataFrame:

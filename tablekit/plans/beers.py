@@ -217,7 +217,7 @@ def abv_cross_validation_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return abv_cross_validation_report(abv_cross_validation(spark, folder))
 
 
-def abv_random_forest_fit(spark: SparkSession, folder: str, seed: int = 42):
+def abv_random_forest_fit(spark: SparkSession, folder: str, seed: int = 42, report: bool = True):
     """Forest on IBU and can size (categorical) tuned by ten-fold cross-validation.
 
     Returns ``(predictions, report)``: per merged beer its ABV, the final
@@ -225,9 +225,9 @@ def abv_random_forest_fit(spark: SparkSession, folder: str, seed: int = 42):
     cross-validated RMSE, MAE and R squared with the chosen one marked.
     """
     rows = _model_rows(spark, folder)
-    _model, pred, report = random_forest(rows, "id", "abv", ["ibu"], ["ounces"], seed=seed)
+    _model, pred, tuning = random_forest(rows, "id", "abv", ["ibu"], ["ounces"], seed=seed, report=report)
     pred = pred.withColumn("strong", F.col("abv") > F.lit(STRONG_ABV))
-    return pred, report
+    return pred, tuning
 
 
 def abv_random_forest_tuning(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,7 +238,7 @@ def abv_random_forest_tuning(spark: SparkSession, folder: str) -> DataFrame:
 
 def abv_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Per merged beer: ABV and the tuned, seeded forest's prediction."""
-    pred, _report = abv_random_forest_fit(spark, folder)
+    pred, _report = abv_random_forest_fit(spark, folder, report=False)
     return pred.select("id", "abv", "prediction")
 
 

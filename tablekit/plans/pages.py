@@ -253,3 +253,14 @@ FROM d ORDER BY view_date
 PAGE_LOG_VIEWS_SQL = f"""WITH {_LONG_SQL}
 SELECT page, view_date, CASE WHEN views > 0 THEN log10(views) END AS log10_views FROM l
 """
+
+TOP_PAGES_WEEKDAY_MEANS_SQL = f"""WITH {_LONG_SQL},
+cut AS (SELECT min(total_views) AS c FROM (SELECT total_views FROM totals ORDER BY total_views DESC LIMIT 50000)),
+chosen AS (SELECT page FROM totals WHERE total_views >= (SELECT c FROM cut)),
+d AS (
+  SELECT view_date, dayname(view_date) AS weekday,
+         coalesce(sum(views) FILTER (WHERE page IN (SELECT page FROM chosen)), 0) AS total_views
+  FROM l GROUP BY view_date
+)
+SELECT weekday, avg(total_views) AS mean_views FROM d GROUP BY weekday ORDER BY mean_views DESC
+"""

@@ -56,6 +56,23 @@ def vehicle_level_summary(spark: SparkSession, folder: str, top: int = 6) -> Dat
     return describe_levels(v, exprs, top=top)
 
 
+VEHICLE_LEVEL_SUMMARY_SQL = """
+WITH v AS (SELECT * FROM vehicles WHERE COLUMNS(*) IS NOT NULL),
+l AS (
+  SELECT 'make' AS c, make AS lv FROM v
+  UNION ALL SELECT 'VClass', VClass FROM v
+  UNION ALL SELECT 'cylinders', CASE WHEN cylinders = floor(cylinders) THEN CAST(CAST(cylinders AS BIGINT) AS VARCHAR)
+                                     ELSE CAST(cylinders AS VARCHAR) END FROM v
+  UNION ALL SELECT 'trany', trany FROM v
+),
+cnt AS (SELECT c, lv, count(*) AS n FROM l GROUP BY c, lv),
+r AS (SELECT *, row_number() OVER (PARTITION BY c ORDER BY n DESC, lv) AS rk, count(*) OVER (PARTITION BY c) AS nl FROM cnt)
+SELECT c AS column_name, least(rk, 7)::INT AS rank, CASE WHEN rk > 6 AND nl > 7 THEN '(Other)' ELSE lv END AS level,
+       sum(n)::BIGINT AS n
+FROM r GROUP BY 1, 2, 3
+"""
+
+
 def vehicle_factor_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Integer codes of the categorical columns in sorted level order (numeric order for cylinders).
 

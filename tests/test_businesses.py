@@ -26,3 +26,16 @@ def test_matches_duckdb_on_odd_rows(spark, fn, sql):
     import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same_rows(fn(spark, odd), odd, sql)
+
+
+def test_reach_estimate_within_five_percent(spark, sf_mid):
+    from tests.oracle import duckdb_rows
+
+    _, exact = duckdb_rows(
+        sf_mid,
+        "SELECT b.city, count(DISTINCT r.user_id) FROM reviews r JOIN businesses b USING (business_id) "
+        "WHERE b.city IS NOT NULL GROUP BY b.city",
+    )
+    got = {r["city"]: r["approx_reviewers"] for r in B.city_reviewer_reach_approx(spark, sf_mid).collect()}
+    assert got.keys() == {c for c, _ in exact}
+    assert all(abs(got[c] - n) <= 0.05 * n for c, n in exact)

@@ -43,7 +43,7 @@ def test_pam_and_silhouette_small(spark):
     assert [round(got[i], 4) for i in range(5)] == [0.9091, 0.9, 0.7895, 0.8261, 0.0]
 
 
-# -- brute force references ---------------------------------------------------
+# -- brute-force versions in NumPy --------------------------------------------
 
 def _features(spark, folder):
     rows = C.kept_cars(spark, folder).orderBy("car_id").collect()

@@ -15,6 +15,7 @@ CASES = [
     (P.deseasonalized_daily_views, P.DESEASONALIZED_DAILY_VIEWS_SQL),
     (P.top_pages_deseasonalized, P.TOP_PAGES_DESEASONALIZED_SQL),
     (P.page_log_views, P.PAGE_LOG_VIEWS_SQL),
+    (P.top_pages_weekday_mean_views, P.TOP_PAGES_WEEKDAY_MEANS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
