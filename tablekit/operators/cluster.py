@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tablekit.operators.windows import with_position
 from tablekit.session import materialize
 
 
@@ -228,9 +229,10 @@ def agglomerate(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
     table = merges[0]
     for m in merges[1:]:
         table = table.unionByName(m)
-    w = Window.orderBy(F.col("height"), F.col("left_id"), F.col("right_id"))
-    return table.select(
-        F.row_number().over(w).cast("int").alias("step"),
+    # merge order: increasing height, then names; numbered by value ranges, not in one task
+    numbered = with_position(table, ["height", "left_id", "right_id"], base=1, name="step")
+    return numbered.select(
+        F.col("step").cast("int").alias("step"),
         F.col("left_id").cast("long").alias("left_id"),
         F.col("right_id").cast("long").alias("right_id"),
         "height",
