@@ -98,7 +98,7 @@ def decimal_or_null(col: ColumnOrName, null_tokens: Sequence[str] = ("", "-", "N
 
 def parse_date(col: ColumnOrName, fmt: str = "yyyy-MM-dd") -> Column:
     """Parse year-month-day text into a date; unreadable text gives null."""
-    return F.try_to_date(_c(col), F.lit(fmt)) if hasattr(F, "try_to_date") else F.to_date(_c(col), fmt)
+    return F.try_to_date(_c(col), fmt)
 
 
 def weekday_name(col: ColumnOrName) -> Column:
