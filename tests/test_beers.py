@@ -72,10 +72,15 @@ def test_t_distribution_tail():
     assert math.isclose(t_two_sided_p(1.959963985, 1e7), 0.05, rel_tol=1e-5)
 
 
-def test_predictions_residuals_sum_to_zero(spark, sf_mid):
+def test_predictions_match_numpy(spark, sf_mid):
     rows = B.abv_predictions_flagged(spark, sf_mid).collect()
     assert abs(sum(r["residual"] for r in rows)) < 1e-9
     assert all(r["strong"] == (r["abv"] > 0.10) for r in rows)
+    m = _merged(sf_mid)
+    X = _design(m, sorted(set(m[:, 3])))
+    beta, *_ = np.linalg.lstsq(X, m[:, 1], rcond=None)
+    fitted = dict(zip(m[:, 0].astype(int), X @ beta))
+    assert all(math.isclose(r["prediction"], fitted[r["id"]], rel_tol=1e-9, abs_tol=1e-12) for r in rows)
 
 
 def test_cross_validation_matches_numpy(spark, sf_mid):

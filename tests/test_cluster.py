@@ -192,3 +192,33 @@ def test_heatmap_clusters_are_contiguous(spark, cars_mid):
         members[a] = members[a] + members.pop(b)
         pos = sorted(order[i] for i in members[a])
         assert pos[-1] - pos[0] == len(pos) - 1
+
+
+def test_kmedoid_labels_pca_and_profile_match_numpy(spark, cars_mid):
+    folder, ids, X = cars_mid
+    Z = (X - X.mean(axis=0)) / X.std(axis=0, ddof=1)
+    DZ = np.sqrt(((Z[:, None, :] - Z[None, :, :]) ** 2).sum(axis=2))
+    med = sorted(_pam(DZ, 3))
+    exp = {}
+    for i, cid in enumerate(ids):
+        best = min(med, key=lambda m: (DZ[i, m], ids[m]))
+        exp[cid] = med.index(best) + 1
+    got = {r["car_id"]: r["cluster"] for r in C.car_kmedoids(spark, folder).collect()}
+    assert got == exp
+    vals, vecs = np.linalg.eigh(np.corrcoef(X.T))
+    order = np.argsort(vals)[::-1]
+    vecs = vecs[:, order]
+    for j in range(2):
+        if vecs[np.argmax(np.abs(vecs[:, j])), j] < 0:
+            vecs[:, j] = -vecs[:, j]
+    P = Z @ vecs[:, :2]
+    pcs = {r["car_id"]: (r["pc1"], r["pc2"]) for r in C.car_pca_2d(spark, folder).collect()}
+    for i, cid in enumerate(ids):
+        assert np.allclose(pcs[cid], P[i], atol=1e-8)
+    groups = {r["car_id"]: r["cluster"] for r in C.car_hclust_groups(spark, folder).collect()}
+    profile = {r["cluster"]: r for r in C.car_cluster_profile(spark, folder).collect()}
+    for c, row in profile.items():
+        members = [i for i, cid in enumerate(ids) if groups[cid] == c]
+        assert row["n"] == len(members)
+        for f, name in zip(range(6), C.MEDIAN_NAMES):
+            assert math.isclose(row[name], float(np.median(X[members, f])), rel_tol=1e-9)
