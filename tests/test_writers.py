@@ -90,3 +90,40 @@ def test_beer_files_converted_with_explicit_nulls(spark):
     lines = [json.loads(x) for f in glob.glob(os.path.join(work, "out", "beers", "*.json")) for x in open(f, encoding="utf-8")]
     assert {"id": 2, "name": "Dark", "style": "Stout", "abv": None, "ibu": None, "ounces": 16.0, "brewery_id": 99} in lines
     assert {r["id"]: r["style"] for r in beers_df.collect()}[1] == "IPA "
+
+
+def test_team_and_word_writers(spark, sf_small):
+    from tablekit.plans import plays, review_text
+
+    work = tempfile.mkdtemp(prefix="tablekit-w-")
+    margin = plays.team_mean_margin(spark, sf_small)
+    plays.write_team_lines(margin, os.path.join(work, "margin"), "mean_margin")
+    parts, lines = _read_text(os.path.join(work, "margin"))
+    vals = [float(ln.split("\t")[1]) for ln in lines if ln.split("\t")[1]]
+    assert len(parts) == 1 and vals == sorted(vals, reverse=True)
+    ratio = plays.team_run_pass_ratio(spark, sf_small)
+    plays.write_team_lines(ratio, os.path.join(work, "ratio"), "run_pass_ratio")
+    _parts, lines = _read_text(os.path.join(work, "ratio"))
+    vals = [float(ln.split("\t")[1]) for ln in lines]
+    assert vals == sorted(vals)
+    words = review_text.long_word_count(spark, sf_small)
+    review_text.write_word_counts(words, os.path.join(work, "words"))
+    _parts, lines = _read_text(os.path.join(work, "words"))
+    assert len(lines) == words.count() and all(len(ln.split("\t")) == 2 for ln in lines)
+    scored = review_text.useful_review_words(spark, sf_small, min_count=5)
+    review_text.write_segment_words(scored, os.path.join(work, "segments"))
+    for seg in [r[0] for r in scored.select("segment").distinct().collect()]:
+        _parts, lines = _read_text(os.path.join(work, "segments", seg))
+        scores = [float(ln.split("\t")[1]) for ln in lines]
+        assert scores == sorted(scores, reverse=True)
+
+
+def test_listing_in_three_orders(spark, sf_small):
+    work = tempfile.mkdtemp(prefix="tablekit-w-")
+    listing = beers.style_beer_listing(spark, sf_small)
+    beers.write_style_listings(listing, work)
+    for sub, col, rev in (("by_style", 2, False), ("by_ibu", 3, True), ("by_abv", 4, True)):
+        _parts, lines = _read_text(os.path.join(work, sub))
+        keys = [ln.split("\t")[col] for ln in lines]
+        keys = [float(k) for k in keys] if col > 2 else keys
+        assert keys == sorted(keys, reverse=rev) and len(lines) == listing.count()
