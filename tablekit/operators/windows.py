@@ -38,7 +38,7 @@ def _range_bucket(df: DataFrame, key: str, buckets: int, descending: bool = Fals
     if isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
         probe = F.unix_micros(F.col(key).cast("timestamp")) if not isinstance(dtype, DateType) else F.unix_date(F.col(key))
     elif not isinstance(dtype, NumericType):
-        probe = F.xxhash64(F.col(key))  # only used when order is irrelevant
+        raise TypeError(f"range buckets need a numeric, date or timestamp key; {key!r} is {dtype.simpleString()}")
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.select(probe.alias("__probe")).agg(
         F.percentile_approx("__probe", probs, 10000).alias("__bounds")

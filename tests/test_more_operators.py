@@ -95,3 +95,11 @@ def test_csv_month_first_dates(spark, tmp_path):
     df = read_csv(spark, str(src), "id bigint, date string", date_cols={"date": "MM/dd/yyyy"})
     got = {r["id"]: r["date"] for r in df.collect()}
     assert got[1].date() == dt.date(1999, 4, 14) and got[2] is None
+
+
+def test_positions_need_an_ordered_numeric_key(spark):
+    import pytest
+
+    df = spark.createDataFrame([("b",), ("a",)], "k string")
+    with pytest.raises(TypeError):
+        W.with_position(df, ["k"])
