@@ -65,7 +65,7 @@ def _representatives(length: int):
 def _bitmap(shared: DataFrame) -> np.ndarray:
     """Bits at the hashes ``h``; at most ``BITMAP_BITS / 64`` rows reach the driver."""
     slot = F.col("h").bitwiseAND(F.lit(BITMAP_BITS - 1))
-    cells = shared.select(F.shiftright(slot, 6).alias("cell"), F.expr(f"shiftleft(1L, cast(h & 63 as int))").alias("bit")).groupBy("cell").agg(F.bit_or("bit").alias("bits")).toPandas()
+    cells = shared.select(F.shiftright(slot, 6).alias("cell"), F.expr("shiftleft(1L, cast(h & 63 as int))").alias("bit")).groupBy("cell").agg(F.bit_or("bit").alias("bits")).toPandas()
     bits = np.zeros(BITMAP_BITS // 64, np.int64)
     bits[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
     return bits.view(np.uint64)
@@ -88,8 +88,8 @@ def _stretches(shared, length: int):
                         for at in range(start, end, STRETCH):
                             part = windows[at : min(end, at + STRETCH)]
                             key = mixed(part[:1] * np.uint64(3) + part[-1:] * np.uint64(5) + np.uint64(len(part)))[0]
-                            rows.append((key.astype(np.int64), doc_id, at, part.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["stretch", "id", "start", "windows"])
+                            rows.append((key.astype(np.int64), doc_id, at, len(part), part.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["stretch", "id", "start", "n", "windows"])
 
     return run
 
@@ -103,7 +103,7 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     spread = texts.mapInPandas(_representatives(length), "h long, id long").groupBy("h").agg(F.min("id").alias("a"), F.max("id").alias("b"))
     shared = spark.sparkContext.broadcast(_bitmap(spread.where("a < b")))
-    rows = materialize(texts.mapInPandas(_stretches(shared, length), "stretch long, id long, start int, windows array<long>"), "stretches")
+    rows = materialize(texts.mapInPandas(_stretches(shared, length), "stretch long, id long, start int, n int, windows array<long>"), "stretches")
 
     kinds = rows.groupBy("stretch").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("windows", "id").alias("windows"))
     kinds = materialize(kinds, "stretches")
@@ -111,10 +111,10 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     owners = each.groupBy("w").agg(F.min("first").alias("owner"), F.max("first").alias("newest")).where("owner < newest")
     inner = each.join(owners, "w").where("owner < first").groupBy("stretch").agg(F.array_sort(F.collect_set("at")).alias("inner"))
     verdicts = kinds.select("stretch", "first", "last").join(inner, "stretch", "left").where("first < last or inner is not null").select("stretch", "first", "inner")
-    spans = F.when(F.col("id") > F.col("first"), F.array(F.struct(F.col("start").alias("start"), F.size("windows").alias("n")))).otherwise(
+    spans = F.when(F.col("id") > F.col("first"), F.array(F.struct(F.col("start").alias("start"), F.col("n")))).otherwise(
         F.transform("inner", lambda at: F.struct((F.col("start") + at).alias("start"), F.lit(1).alias("n")))
     )
-    return rows.join(verdicts, "stretch").select("id", spans.alias("spans")).where("spans is not null").groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("covered"))
+    return rows.drop("windows").join(verdicts, "stretch").select("id", spans.alias("spans")).where("spans is not null").groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("covered"))
 
 
 def kept_words(text: str | None, covered, length: int = LENGTH) -> tuple[int, list[bytes]]:

@@ -117,7 +117,7 @@ def disclosing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     pairs = materialize(pairs, "pairs")
 
     slot = F.pmod(F.crc32(F.col("term").cast("binary")), F.lit(FILTER_BITS))
-    cells = pairs.select(F.shiftright(slot, 5).alias("cell"), F.expr(f"shiftleft(1L, cast(crc32(cast(term as binary)) & 31 as int))").alias("bit")).groupBy("cell").agg(F.bit_or("bit").alias("bits")).toPandas()
+    cells = pairs.select(F.shiftright(slot, 5).alias("cell"), F.expr("shiftleft(1L, cast(crc32(cast(term as binary)) & 31 as int))").alias("bit")).groupBy("cell").agg(F.bit_or("bit").alias("bits")).toPandas()
     bitmap = np.zeros(FILTER_BITS // 32, np.int64)
     bitmap[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
     shared = spark.sparkContext.broadcast(bitmap)
