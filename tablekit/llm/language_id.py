@@ -107,12 +107,12 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> Centroids:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(i, lang, c) for i, lang, c in zip(batch["doc_id"], batch["lang"], map(trigram_counts, batch["text"])) if c is not None]
+            found = [(i, lang, c.astype("<f4").tobytes()) for i, lang, c in zip(batch["doc_id"], batch["lang"], map(trigram_counts, batch["text"])) if c is not None]
             yield pd.DataFrame(found, columns=["doc_id", "lang", "counts"])
 
     chosen = known.join(quota, known["lang"] == F.col("sampled")).where(place < F.col("rate") / n_languages)
-    rows = chosen.select("doc_id", "text", "lang").mapInPandas(count, "doc_id long, lang string, counts array<float>").toPandas().sort_values(["doc_id", "lang"])
-    return fit_centroids(np.array(rows["counts"].tolist(), np.float32).reshape(-1, BUCKETS), rows["lang"].tolist())
+    rows = chosen.select("doc_id", "text", "lang").mapInPandas(count, "doc_id long, lang string, counts binary").toPandas().sort_values(["doc_id", "lang"])
+    return fit_centroids(np.frombuffer(b"".join(rows["counts"]), "<f4").reshape(-1, BUCKETS), rows["lang"].tolist())
 
 
 def identify(docs: DataFrame, model: Centroids, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -124,14 +125,14 @@ def disclosing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
+            found: Counter[str] = Counter()
             for text in batch["text"] if shared.value.any() else ():
                 terms = [*{_term(w) for w in (text or "").split()}]
                 slots = np.fromiter((crc32(t.encode("utf-8", "surrogatepass")) for t in terms), np.int64, len(terms)) % FILTER_BITS
-                found += [terms[k] for k in np.flatnonzero(shared.value[slots >> 5] >> (slots & 31) & 1)]
-            yield pd.DataFrame({"term": pd.Series(found, dtype=object)})
+                found.update(terms[k] for k in np.flatnonzero(shared.value[slots >> 5] >> (slots & 31) & 1))
+            yield pd.DataFrame(list(found.items()), columns=["term", "n"])
 
-    spread = texts.mapInPandas(occurrences, "term string").groupBy("term").agg(F.count("*").alias("n_term"))
+    spread = texts.mapInPandas(occurrences, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
     holders = beside.select("id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     total = F.lit(float(max(2, docs.count())))
     information = F.log(total / F.col("n_entity"))

@@ -94,16 +94,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
                 counts = bucket_counts(text)
                 buckets = np.flatnonzero(counts)
                 if len(buckets):
-                    rows.append((doc_id, label, buckets.astype(np.int32), (counts[buckets] / counts.sum()).astype(np.float32)))
+                    rows.append((doc_id, label, buckets.astype("<i4").tobytes(), (counts[buckets] / counts.sum()).astype("<f4").tobytes()))
             yield pd.DataFrame(rows, columns=["doc_id", "label", "buckets", "shares"])
 
     rows = (
         docs.join(sample, docs["doc_id"] == F.col("chosen_id")).select(docs["doc_id"], docs["text"], "label")
-        .mapInPandas(shares, "doc_id long, label int, buckets array<int>, shares array<float>")
+        .mapInPandas(shares, "doc_id long, label int, buckets binary, shares binary")
         .toPandas()
         .sort_values(["doc_id", "label"])
     )
-    return train(list(zip(rows["buckets"], rows["shares"])), rows["label"].tolist())
+    return train([(np.frombuffer(b, "<i4"), np.frombuffer(s, "<f4")) for b, s in zip(rows["buckets"], rows["shares"])], rows["label"].tolist())
 
 
 def quality_score(model: tuple[np.ndarray, float], text_col: str = "text") -> F.Column:
