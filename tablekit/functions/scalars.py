@@ -89,11 +89,10 @@ def convert(col: ColumnOrName, dtype: str, lenient: bool = True) -> Column:
 
 
 def decimal_or_null(col: ColumnOrName, null_tokens: Sequence[str] = ("", "-", "NA")) -> Column:
-    """Text to double: after trimming, the null tokens and unreadable values give null."""
+    """Decimal text to double: after trimming, the null tokens and anything else (``NaN``, ``35.0d``) give null."""
     trimmed = F.trim(_c(col))
-    return F.when(trimmed.isin(list(null_tokens)), F.lit(None).cast("double")).otherwise(
-        trimmed.try_cast("double")
-    )
+    readable = trimmed.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$") & ~trimmed.isin(list(null_tokens))
+    return F.when(readable, trimmed.try_cast("double"))
 
 
 def parse_date(col: ColumnOrName, fmt: str = "yyyy-MM-dd") -> Column:

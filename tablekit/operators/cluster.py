@@ -27,6 +27,10 @@ from tablekit.operators.windows import with_position
 from tablekit.session import materialize
 
 
+#: Distances and their sums are compared at this many decimals, so that rounding noise breaks no ties.
+DECIMALS = 9
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Materialise a working table under the shared checkpoint folder and read it back.
 
@@ -155,7 +159,7 @@ def agglomerate(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
         rnd += 1
         if max_rounds is not None and rnd > max_rounds:
             raise RuntimeError("average linkage did not finish within the round limit")
-        d = state.withColumn("d", F.col("s") / (F.col("na") * F.col("nb")))
+        d = state.withColumn("d", F.round(F.col("s") / (F.col("na") * F.col("nb")), DECIMALS))
         both = d.select(F.col("a").alias("x"), F.col("na").alias("nx"), F.col("b").alias("y"), F.col("nb").alias("ny"), "d").unionByName(
             d.select(F.col("b").alias("x"), F.col("nb").alias("nx"), F.col("a").alias("y"), F.col("na").alias("ny"), "d")
         )
@@ -327,7 +331,7 @@ def leaf_order(merges: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFra
 
 # -- k-means -----------------------------------------------------------------------
 
-def kmeans(df: DataFrame, id_col: str, features: Sequence[str], k: int = 3, seed: int = 1, max_iter: int = 100) -> DataFrame:
+def kmeans(df: DataFrame, id_col: str, features: Sequence[str], k: int = 3, seed: int = 1) -> DataFrame:
     """k-means labels 1..k (Euclidean): MLlib's k-means|| start, then Lloyd steps to a fixed point.
 
     The refinement repeats "assign to the nearest mean, recompute means" until
@@ -338,15 +342,15 @@ def kmeans(df: DataFrame, id_col: str, features: Sequence[str], k: int = 3, seed
     from pyspark.ml.feature import VectorAssembler
 
     assembled = VectorAssembler(inputCols=list(features), outputCol="__fv").transform(df.select(id_col, *features))
-    model = KMeans(k=k, seed=seed, featuresCol="__fv", predictionCol="__c", maxIter=max_iter, tol=0.0).fit(assembled)
+    model = KMeans(k=k, seed=seed, featuresCol="__fv", predictionCol="__c", maxIter=100, tol=0.0).fit(assembled)
     labels = _checkpoint(model.transform(assembled).select(id_col, *features, F.col("__c").cast("int").alias("__c")))
     vec = vector(features)
-    for _ in range(max_iter):
+    while True:
         centers = labels.groupBy("__c").agg(*[F.avg(f).alias(f"__m{i}") for i, f in enumerate(features)])
         centers = centers.select("__c", F.array(*[F.col(f"__m{i}") for i in range(len(features))]).alias("__cv"))
         near = (
             labels.crossJoin(F.broadcast(centers.withColumnRenamed("__c", "__cand")))
-            .withColumn("__d", distance_expr(vec, F.col("__cv"), "euclidean"))
+            .withColumn("__d", F.round(distance_expr(vec, F.col("__cv"), "euclidean"), DECIMALS))
             .groupBy(id_col, *features, "__c")
             .agg(F.min(F.struct("__d", "__cand")).alias("__best"))
         )
@@ -374,7 +378,7 @@ def _nearest(dist: DataFrame, medoids: list[int]) -> DataFrame:
     )
 
 
-def kmedoids(dist: DataFrame, k: int = 3, max_swaps: int = 100) -> tuple[list[int], float]:
+def kmedoids(dist: DataFrame, k: int = 3) -> tuple[list[int], float]:
     """PAM (BUILD then SWAP) over a full distance table ``(id_a, id_b, distance)`` with both orders and self pairs.
 
     BUILD takes the row with the least distance sum, then repeatedly the row
@@ -385,7 +389,7 @@ def kmedoids(dist: DataFrame, k: int = 3, max_swaps: int = 100) -> tuple[list[in
     driver.  Returns ``(medoids, total)``.
     """
     dist = _checkpoint(dist)
-    first = dist.groupBy("id_b").agg(F.sum("distance").alias("t")).orderBy("t", "id_b").first()
+    first = dist.groupBy("id_b").agg(F.round(F.sum("distance"), DECIMALS).alias("t")).orderBy("t", "id_b").first()
     if first is None:
         return [], 0.0
     medoids = [int(first["id_b"])]
@@ -396,13 +400,13 @@ def kmedoids(dist: DataFrame, k: int = 3, max_swaps: int = 100) -> tuple[list[in
             dist.where(~F.col("id_b").isin(medoids))
             .join(near, "id_a")
             .groupBy("id_b")
-            .agg(F.sum(F.greatest(F.col("d1") - F.col("distance"), F.lit(0.0))).alias("g"))
+            .agg(F.round(F.sum(F.greatest(F.col("d1") - F.col("distance"), F.lit(0.0))), DECIMALS).alias("g"))
             .orderBy(F.col("g").desc(), F.col("id_b").asc())
             .first()
         )
         medoids.append(int(gains["id_b"]))
     spark = dist.sparkSession
-    for _ in range(max_swaps):
+    while True:
         near = _checkpoint(_nearest(dist, medoids))
         total = near.agg(F.sum("d1")).first()[0] or 0.0
         cand = spark.createDataFrame([(int(m),) for m in medoids], "mo long")
@@ -412,7 +416,7 @@ def kmedoids(dist: DataFrame, k: int = 3, max_swaps: int = 100) -> tuple[list[in
             .crossJoin(F.broadcast(cand))
             .withColumn("__e", F.when(F.col("m1") == F.col("mo"), F.coalesce("d2", F.lit(float("inf")))).otherwise(F.col("d1")))
             .groupBy("mo", "id_b")
-            .agg(F.sum(F.least(F.col("distance"), F.col("__e"))).alias("t"))
+            .agg(F.round(F.sum(F.least(F.col("distance"), F.col("__e"))), DECIMALS).alias("t"))
             .orderBy("t", "id_b", "mo")
             .first()
         )

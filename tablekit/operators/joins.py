@@ -72,9 +72,9 @@ def anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
 
 
 def join_on_position(left: DataFrame, right: DataFrame, key: str, order_by: Sequence[str], base: int = 1) -> DataFrame:
-    """Match ``left[key]`` to the row number (from ``base``) of ``right`` in ``order_by`` order."""
+    """Match ``left[key]`` to the row number (from ``base``) of ``right`` in ``order_by`` order; other rows are dropped."""
     numbered = with_position(right, order_by, base=base, name="__position")
-    return left.join(numbered, left[key] == numbered["__position"], "left").drop("__position")
+    return left.join(numbered, left[key] == numbered["__position"]).drop("__position")
 
 
 def zip_columns(left: DataFrame, right: DataFrame, left_order: Sequence[str], right_order: Sequence[str]) -> DataFrame:

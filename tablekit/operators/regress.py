@@ -18,6 +18,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.session import materialize
+
 
 # -- Student's t tail probability --------------------------------------------
 
@@ -213,7 +215,7 @@ def coefficient_table(spark, fit: LinearFit, level_type: str = "double") -> Data
     rows = []
     for (term, level), b, se, tv, pv in zip(fit.design.terms, fit.beta, fit.std_error, fit.t_value, fit.p_value):
         rows.append(
-            (term, None if level is None else float(level), float(b), _f(se), _f(tv), _f(pv), fit.n, _f(fit.r_squared))
+            (term, None if level is None else level if level_type == "string" else float(level), float(b), _f(se), _f(tv), _f(pv), fit.n, _f(fit.r_squared))
         )
     schema = (
         f"term string, level {level_type}, estimate double, std_error double, t_value double, "
@@ -335,14 +337,16 @@ def random_forest(
         stages.append(StringIndexer(inputCol=f, outputCol=f"{f}__idx", stringOrderType="alphabetAsc", handleInvalid="keep"))
         feats.append(f"{f}__idx")
     stages.append(VectorAssembler(inputCols=feats, outputCol="__features", handleInvalid="keep"))
-    rf = RandomForestRegressor(featuresCol="__features", labelCol=label, seed=seed, numTrees=num_trees, maxBins=64)
+    levels = df.agg(*[F.countDistinct(f) for f in factors]).first() if factors else ()
+    bins = max([64, *(n + 1 for n in levels)])  # a factor needs a bin per level and one for unseen levels
+    rf = RandomForestRegressor(featuresCol="__features", labelCol=label, seed=seed, numTrees=num_trees, maxBins=bins)
     stages.append(rf)
     pipe = Pipeline(stages=stages)
     builder = ParamGridBuilder()
     for name, values in grid.items():
         builder = builder.addGrid(rf.getParam(name), values)
     maps = builder.build()
-    prepared = folded.withColumn(label, F.col(label).cast("double"))
+    prepared = materialize(folded.withColumn(label, F.col(label).cast("double")), "forest")
     cv = CrossValidator(
         estimator=pipe,
         estimatorParamMaps=maps,
@@ -381,7 +385,11 @@ def random_forest(
 
 def linear_regression(df: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str] = ()) -> DataFrame:
     """Least squares with dummy-coded factors as a coefficient table (estimates, errors, t, p, R squared)."""
-    return coefficient_table(df.sparkSession, fit_ols(df, label, numeric, categorical))
+    is_text = any(df.schema[c].dataType.simpleString() == "string" for c in categorical)
+    fit = fit_ols(df, label, numeric, categorical)
+    if is_text:
+        fit.design.terms = [(term, None if level is None else str(level)) for term, level in fit.design.terms]
+    return coefficient_table(df.sparkSession, fit, "string" if is_text else "double")
 
 
 def cross_validate(

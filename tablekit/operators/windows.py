@@ -84,14 +84,14 @@ def with_position(
     )
 
 
-def hash_position(df: DataFrame, key: str, name: str = "position", buckets: int | None = None) -> DataFrame:
+def hash_position(df: DataFrame, key: str, name: str = "position", buckets: int = 1024) -> DataFrame:
     """Consecutive numbers 0..n-1 in an arbitrary but reproducible order (by hash of ``key``, then ``key``).
 
     Used to deal rows round-robin into equal folds: hash buckets are numbered
-    independently and offset by the (small) table of bucket sizes.
+    independently and offset by the (small) table of bucket sizes.  Their number
+    is part of the order, so it does not follow any session setting.
     """
-    nb = _partitions(df, buckets)
-    tagged = df.withColumn("__bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(nb)))
+    tagged = df.withColumn("__bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     local = tagged.withColumn("__rn", F.row_number().over(Window.partitionBy("__bucket").orderBy(F.col(key))))
     sizes = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.withColumn(

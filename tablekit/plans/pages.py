@@ -168,8 +168,8 @@ def page_log_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_of(page: str = "page"):
-    """Wiki project of a page name ``title_project_access_agent`` (third field from the right)."""
-    return F.element_at(F.split(F.col(page), "_"), -3)
+    """Wiki project of a page name ``title_project_access_agent`` (third field from the right); null for shorter names."""
+    return F.try_element_at(F.split(F.col(page), "_"), F.lit(-3))
 
 
 def page_view_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:

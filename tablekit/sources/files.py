@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 Schema = StructType | str | None
 
@@ -57,6 +57,14 @@ def _typed(df: DataFrame, schema: StructType, null_tokens: Sequence[str]) -> Dat
     return df.select(*cols)
 
 
+def _number_types(df: DataFrame) -> StructType:
+    """The narrowest of int, bigint and double that reads every value of a text column, else text."""
+    kinds = {"int": IntegerType(), "bigint": LongType(), "double": DoubleType()}
+    counts = df.agg(*[F.count(F.col(f"`{c}`").try_cast(k) if k else F.col(f"`{c}`")).alias(f"{i}{k}") for i, c in enumerate(df.columns) for k in ("", *kinds)]).first()
+    found = [next((k for k in kinds if counts[f"{i}"] and counts[f"{i}{k}"] == counts[f"{i}"]), None) for i in range(len(df.columns))]
+    return StructType([StructField(c, kinds.get(k, StringType()), True) for c, k in zip(df.columns, found)])
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -69,18 +77,16 @@ def read_csv(
     ``null_tokens`` may hold several markers (Spark's ``nullValue`` takes one),
     so with a schema every column is first read as text, the markers are
     nulled and the rest is cast with ``try_cast``: an unreadable value becomes
-    null instead of failing the job.  ``date_cols`` maps column names to a
+    null instead of failing the job.  Without a schema, columns of numbers are
+    recognised after that.  Quotes within quotes are doubled.  ``date_cols`` maps column names to a
     date-time pattern such as ``MM/dd/yyyy``.
     """
-    reader = spark.read.option("header", True).option("encoding", "UTF-8").option("mode", "PERMISSIVE")
-    if schema is None:
+    reader = spark.read.option("header", True).option("encoding", "UTF-8").option("mode", "PERMISSIVE").option("escape", '"')
+    if schema is None and null_tokens:
+        text = reader.csv(path)
+        df = _typed(text, _number_types(_typed(text, text.schema, null_tokens)), null_tokens)
+    elif schema is None:
         df = reader.option("inferSchema", True).csv(path)
-        if null_tokens:
-            df = _typed(
-                df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns]),
-                StructType([f for f in df.schema.fields]),
-                null_tokens,
-            )
     else:
         declared = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
         text_schema = StructType([f.__class__(f.name, StringType(), True) for f in declared.fields])

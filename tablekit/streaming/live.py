@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +28,15 @@ from tablekit.plans.plays import PLAY_SCHEMA
 from tablekit.session import scratch_path
 
 
+def stored_table(folder: str, name: str) -> str:
+    """Path of a table that may be one file or a folder of files.
+
+    A file stream takes a plain path for a folder; a pattern, here one that
+    matches only the table itself, may also stand for a file.
+    """
+    return f"{folder}/{name}.parque[t]"
+
+
 def _epoch_writer(output: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/updates/epoch={epoch_id}")
@@ -58,7 +68,9 @@ def current_table(spark: SparkSession, output: str, keys: Sequence[str], schema:
     """The latest update of every key, i.e. the current state of the result table."""
     try:
         updates = spark.read.parquet(f"{output}/updates")
-    except Exception:  # no batch has produced rows yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # else no batch has produced rows yet
+            raise
         return spark.createDataFrame([], schema)
     values = [c for c in updates.columns if c not in (*keys, "epoch")]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("__v"))
@@ -101,9 +113,9 @@ def run_team_yards(spark: SparkSession, source: str, output: str, checkpoint: st
 
 
 def live_team_yards(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-game team yardage maintained by a streaming query over the ``plays`` file of ``folder``."""
+    """Per-game team yardage maintained by a streaming query over the ``plays`` table of ``folder``, a file or a folder of files."""
     work = scratch_path(spark, "live_team_yards")
-    return run_team_yards(spark, folder, f"{work}/table", f"{work}/checkpoint", glob="plays.parquet")
+    return run_team_yards(spark, stored_table(folder, "plays"), f"{work}/table", f"{work}/checkpoint")
 
 
 LIVE_TEAM_YARDS_SQL = """
@@ -148,9 +160,9 @@ def run_review_stats(spark: SparkSession, source: str, output: str, checkpoint:
 
 
 def business_review_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-business review statistics maintained by a streaming query over the ``reviews`` file of ``folder``."""
+    """Per-business review statistics maintained by a streaming query over the ``reviews`` table of ``folder``, a file or a folder of files."""
     work = scratch_path(spark, "business_review_stream")
-    return run_review_stats(spark, folder, f"{work}/table", f"{work}/checkpoint", glob="reviews.parquet")
+    return run_review_stats(spark, stored_table(folder, "reviews"), f"{work}/table", f"{work}/checkpoint")
 
 
 BUSINESS_REVIEW_STREAM_SQL = """

@@ -45,7 +45,7 @@ def test_positions_and_zipping(spark):
     assert zipped == [(1.0, "b", 10, "x"), (2.0, "c", 20, "y"), (3.0, "a", None, None)]
     keys = spark.createDataFrame([(1,), (2,), (5,)], "pos long")
     got = {r["pos"]: r["v"] for r in J.join_on_position(keys, right, "pos", ["o"], base=1).collect()}
-    assert got == {1: "x", 2: "y", 5: None}
+    assert got == {1: "x", 2: "y"}
 
 
 def test_group_helpers(spark):
