@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
@@ -87,10 +88,10 @@ def _term(word: str) -> str:
 
 def _nearby(text: str, spans: list[Span]) -> Iterator[tuple[str, str, int]]:
     """Entity, term and a hash of the surroundings, for every word near an entity that is no personal data itself."""
-    ordered = sorted((a, b) for _, a, b in spans)
+    starts, ends = [*sorted(a for _, a, _ in spans), len(text)], [0, *sorted(b for _, _, b in spans)]
     for kind, start, end in spans:
-        before = text[max([0, start - REACH, *(b for _, b in ordered if b <= start)]) : start].split()[-NEAR:]
-        after = text[end : min([len(text), end + REACH, *(a for a, _ in ordered if a >= end)])].split()[:NEAR]
+        before = text[max(0, start - REACH, ends[bisect_right(ends, start) - 1]) : start].split()[-NEAR:]
+        after = text[end : min(end + REACH, starts[bisect_left(starts, end)])].split()[:NEAR]
         around = crc32(" ".join([*before, "", *after]).encode("utf-8", "surrogatepass"))
         entity = text[start:end].lower() if kind == "email" else "".join(_DIGIT.findall(text[start:end]))
         for term in {_term(w) for w in (*before, *after)}:
@@ -146,12 +147,12 @@ def all_spans(text: str | None, terms) -> list[Span]:
     spans = personal_data(text)
     if terms is None or not len(terms):
         return spans
-    wanted, taken = set(terms), sorted((a, b) for _, a, b in spans)
+    wanted, starts, ends = set(terms), sorted(a for _, a, _ in spans), sorted(b for _, _, b in spans)
     for word in re.finditer(r"\S+", text):
         if _term(word[0]) in wanted:
             start = word.start() + len(word[0]) - len(word[0].lstrip(_EDGES))
             end = word.end() - (len(word[0]) - len(word[0].rstrip(_EDGES)))
-            if not any(a < end and start < b for a, b in taken):
+            if bisect_left(starts, end) == bisect_right(ends, start):  # every span that begins before the word's end is over
                 spans.append(("term", start, end))
     return spans
 

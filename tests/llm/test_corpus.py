@@ -205,6 +205,14 @@ def test_disclosing_terms_are_protected(spark):
     assert clean[30]["text"] == rows[30][1] and clean[60]["text"] is None
 
 
+def test_words_beside_many_addresses():
+    # Invented addresses: thousands in one text, each beside words of its own.
+    text = " ".join(f"left{'x' * (i % 3)} u{i}@mail.example, right" for i in range(20000))
+    spans = private_data.all_spans(text, ["right"])
+    assert len(spans) == 40000 and {text[a:b] for kind, a, b in spans if kind == "term"} == {"right"}
+    assert sum(1 for _ in private_data._nearby(text, spans[:20000])) == 3 * 20000 - 1  # one word before and two after each, but one after the last
+
+
 def test_empty_table(spark, docs, folder, tmp_path):
     docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     spark.read.parquet(f"{folder}/labels.parquet").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
