@@ -22,9 +22,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates; documents without an id stay."""
+    """Keep the first document of each group of near duplicates.
+
+    Documents without an id stay.  Rows that share an id count as one document,
+    which goes only if every one of them has an earlier copy.
+    """
     groups = simhash.near_duplicates(docs.where("doc_id is not null"))
-    extra = groups.where("doc_id <> component_id").select("doc_id")
+    extra = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("extra")).where("extra").select("doc_id")
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
 
 
