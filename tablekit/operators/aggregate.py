@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 from pyspark.sql.window import Window
 
+from tablekit.session import materialize
+
 _AGGS = {
     "count": lambda c: F.count(c),
     "sum": F.sum,
@@ -79,31 +81,17 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def crosstab(df: DataFrame, row: str, col: str, name: str = "n", wide: bool = False) -> DataFrame:
-    """Two-way contingency table with zero cells.
+def crosstab(df: DataFrame, row: str, col: str, name: str = "n") -> DataFrame:
+    """Two-way contingency table in long form, with zero cells.
 
-    Counts are pivoted on the column levels (one wide row per row level with
-    0 for missing cells); the long form unpivots that back.  Only the list of
-    column levels reaches the driver, never the rows.  Nulls in either
-    column are left out.
+    Cells are counted once and written to the checkpoint folder.  The levels of
+    both columns come from that table; every pair of them is a row of the result.
+    Nulls in either column are left out.
     """
     kept = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
-    levels = [r[0] for r in kept.select(col).distinct().orderBy(col).collect()]
-    if not levels:
-        schema = f"`{row}` {kept.schema[row].dataType.simpleString()}, `{col}` {kept.schema[col].dataType.simpleString()}, `{name}` bigint"
-        return kept.sparkSession.createDataFrame([], schema)
-    labels = {lv: f"__lv{i}" for i, lv in enumerate(levels)}
-    wide_df = kept.groupBy(row).pivot(col, levels).agg(F.count(F.lit(1)))
-    pivoted = [c for c in wide_df.columns if c != row]
-    renamed = wide_df.select(
-        row, *[F.coalesce(F.col(f"`{pcol}`"), F.lit(0)).cast("long").alias(labels[lv]) for pcol, lv in zip(pivoted, levels)]
-    )
-    if wide:
-        return renamed.withColumnsRenamed({labels[lv]: str(lv) for lv in levels})
-    stacked = F.inline(
-        F.array(*[F.struct(F.lit(lv).alias(col), F.col(labels[lv]).alias(name)) for lv in levels])
-    )
-    return renamed.select(F.col(row), stacked)
+    cells = materialize(kept.groupBy(row, col).agg(F.count(F.lit(1)).alias(name)), "crosstab")
+    grid = cells.select(row).distinct().crossJoin(cells.select(col).distinct())
+    return grid.join(cells, [row, col], "left").fillna(0, [name])
 
 
 def quantiles(df: DataFrame, col: str, probs: Sequence[float], keys: Sequence[str] = (), names: Sequence[str] | None = None) -> DataFrame:

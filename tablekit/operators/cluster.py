@@ -76,8 +76,8 @@ def distance_expr(a: Column, b: Column, metric: str = "manhattan") -> Column:
     raise ValueError(f"unknown metric {metric!r}")
 
 
-def _blocks(n_blocks: int) -> int:
-    return max(1, int(n_blocks))
+#: Rows that one block of a distance table holds on average, so that a task compares about its square.
+ROWS_PER_BLOCK = 250
 
 
 def pairwise_distance(
@@ -85,7 +85,7 @@ def pairwise_distance(
     id_col: str,
     features: Sequence[str],
     metric: str = "manhattan",
-    blocks: int = 8,
+    blocks: int | None = None,
     both_directions: bool = False,
     include_self: bool = False,
 ) -> DataFrame:
@@ -94,9 +94,10 @@ def pairwise_distance(
     Rows are hashed into ``blocks`` blocks; each row is replicated once per
     block pair it takes part in and the pairs are produced by an equi-join
     on the block-pair key, which spreads the quadratic work over
-    ``blocks * (blocks + 1) / 2`` tasks.
+    ``blocks * (blocks + 1) / 2`` keys.  Unless given, the number of blocks
+    grows with the number of rows, so that the work behind a key stays the same.
     """
-    nb = _blocks(blocks)
+    nb = blocks or max(1, -(-df.count() // ROWS_PER_BLOCK))
     base = df.select(F.col(id_col).alias("__id"), vector(features).alias("__v")).withColumn(
         "__b", F.pmod(F.xxhash64("__id"), F.lit(nb)).cast("int")
     )

@@ -4,6 +4,10 @@ Tokenising is a built-in regular-expression extraction (JVM side), the
 tokens are exploded and counted with an ordinary aggregation, which
 combines counts inside each task before the shuffle: the vocabulary, not
 the corpus, crosses the network.
+
+``times`` names a column that says how often a row's text counts (once without
+it).  A negative number takes words back, so copies can be left out of a count
+without moving the texts that have none.
 """
 
 from __future__ import annotations
@@ -17,31 +21,38 @@ from tablekit.functions.scalars import tokens
 from tablekit.session import materialize
 
 
-def word_count(df: DataFrame, text: str, mode: str = "long", name: str = "word") -> DataFrame:
+def _times(times: str | None) -> Column:
+    return (F.col(times) if times else F.lit(1)).cast("long").alias("__times")
+
+
+def word_count(df: DataFrame, text: str, mode: str = "long", name: str = "word", times: str | None = None, lower: bool = False) -> DataFrame:
     """``(word, n)`` for every token of ``text`` in the given tokeniser mode."""
-    words = df.select(F.explode(tokens(text, mode)).alias(name))
-    return words.groupBy(name).agg(F.count(F.lit(1)).alias("n"))
+    words = df.select(F.explode(tokens(text, mode, lower=lower)).alias(name), _times(times))
+    return words.groupBy(name).agg(F.sum("__times").alias("n"))
 
 
-def most_used_word(df: DataFrame, text: str, mode: str = "apostrophe") -> DataFrame:
+def most_used_word(df: DataFrame, text: str, mode: str = "apostrophe", times: str | None = None) -> DataFrame:
     """The single commonest token; among equal counts the greatest word (code-point order) wins."""
-    counts = word_count(df, text, mode)
+    counts = word_count(df, text, mode, times=times)
     return counts.orderBy(F.col("n").desc(), F.col("word").desc()).limit(1)
 
 
-def ngram_count(df: DataFrame, text: str, n: int = 3, mode: str = "inner_apostrophe", name: str = "ngram") -> DataFrame:
+def ngram_count(
+    df: DataFrame, text: str, n: int = 3, mode: str = "inner_apostrophe", name: str = "ngram", times: str | None = None
+) -> DataFrame:
     """Case-sensitive space-joined n-grams of consecutive tokens within each line (never across a line feed)."""
-    lines = df.select(F.explode(F.split(F.col(text), "\n")).alias("__line"))
-    toks = lines.select(tokens("__line", mode).alias("__t")).where(F.size("__t") >= n)
+    lines = df.select(F.explode(F.split(F.col(text), "\n")).alias("__line"), _times(times))
+    toks = lines.select(tokens("__line", mode).alias("__t"), "__times").where(F.size("__t") >= n)
     grams = toks.select(
         F.explode(
             F.transform(
                 F.sequence(F.lit(1), F.size("__t") - (n - 1)),
                 lambda i: F.array_join(F.slice("__t", i, n), " "),
             )
-        ).alias(name)
+        ).alias(name),
+        "__times",
     )
-    return grams.groupBy(name).agg(F.count(F.lit(1)).alias("n"))
+    return grams.groupBy(name).agg(F.sum("__times").alias("n"))
 
 
 def distinctive_words(
@@ -50,6 +61,7 @@ def distinctive_words(
     segments: Mapping[str, Column],
     min_count: int = 1000,
     mode: str = "word",
+    times: str | None = None,
 ) -> DataFrame:
     """Per segment, words scored ``ln(n_seg / N_seg) - ln(n_all / N_all)``.
 
@@ -61,10 +73,11 @@ def distinctive_words(
     """
     names = list(segments)
     flags = [F.when(cond, F.lit(True)).otherwise(F.lit(False)).alias(f"__in_{i}") for i, cond in enumerate(segments.values())]
-    words = df.select(F.explode(tokens(text, mode)).alias("word"), *flags)
+    words = df.select(F.explode(tokens(text, mode)).alias("word"), _times(times), *flags)
     per_word = materialize(
         words.groupBy("word").agg(
-            F.count(F.lit(1)).alias("n_all"), *[F.count_if(F.col(f"__in_{i}")).alias(f"n_{i}") for i in range(len(names))]
+            F.sum("__times").alias("n_all"),
+            *[F.sum(F.when(F.col(f"__in_{i}"), F.col("__times")).otherwise(0)).alias(f"n_{i}") for i in range(len(names))],
         ),
         "word-counts",
     )
@@ -93,7 +106,7 @@ def distinctive_words(
     return scored.where(F.col("n_seg") >= 1).select("segment", "word", "score")
 
 
-def frequent_words(df: DataFrame, text: str, share: float = 0.001, mode: str = "word", lower: bool = True) -> DataFrame:
+def frequent_words(df: DataFrame, text: str, share: float = 0.001, mode: str = "word", lower: bool = True, times: str | None = None) -> DataFrame:
     """Words making up at least ``share`` of all tokens, with their counts.
 
     Counts are exact (per-task combined, then merged), which is within any
@@ -101,11 +114,7 @@ def frequent_words(df: DataFrame, text: str, share: float = 0.001, mode: str = "
     is written once to the checkpoint folder and read twice, for the total
     token count (a one-row aggregate) and for the threshold filter.
     """
-    toks = tokens(text, mode, lower=lower)
-    counts = materialize(
-        df.select(F.explode(toks).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("approx_n")),
-        "word-counts",
-    )
+    counts = materialize(word_count(df, text, mode, times=times, lower=lower).withColumnRenamed("n", "approx_n"), "word-counts")
     total = counts.agg(F.sum("approx_n").alias("__total"))
     return (
         counts.crossJoin(F.broadcast(total))

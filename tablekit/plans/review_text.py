@@ -1,7 +1,7 @@
 """Word statistics over review texts.
 
-The corpus is the text of each distinct review once (repeated deliveries are
-removed first); a null text contributes nothing.  Text is used as stored,
+The corpus is the text of each distinct review once (repeated deliveries do
+not add to it); a null text contributes nothing.  Text is used as stored,
 without Unicode normalisation, so a decomposed accent splits a word.
 """
 
@@ -11,19 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.text import distinctive_words, frequent_words, most_used_word, ngram_count, word_count
-from tablekit.plans.businesses import reviews, unique_reviews
+from tablekit.plans.businesses import reviews
+from tablekit.session import materialize
 from tablekit.sources.files import write_lines
 
 
 def review_texts(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
-    """Each distinct review's text (and any extra columns), null texts dropped."""
-    revs = unique_reviews(reviews(spark, folder).select("review_id", "text", *cols))
-    return revs.where(F.col("text").isNotNull())
+    """Texts (and any extra columns) with ``times``, how often to count them; null texts dropped.
+
+    Every stored row counts once.  A review that was delivered n times is listed
+    once more with 1 - n, so that it counts once in all.  Repeated ids are found
+    from the id column alone; only their texts are gathered to be compared.
+    """
+    revs = reviews(spark, folder).select("review_id", "text", *cols)
+    copies = revs.groupBy("review_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    surplus = revs.join(materialize(copies, "repeated-reviews"), "review_id").distinct()
+    each = revs.withColumn("times", F.lit(1).cast("long")).drop("review_id")
+    return each.unionByName(surplus.select("text", *cols, (1 - F.col("copies")).alias("times"))).where(F.col("text").isNotNull())
 
 
 def long_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each lower-cased word of five or more ASCII letters."""
-    return word_count(review_texts(spark, folder), "text", mode="long")
+    return word_count(review_texts(spark, folder), "text", mode="long", times="times")
 
 
 def write_word_counts(df: DataFrame, path: str) -> None:
@@ -33,19 +42,19 @@ def write_word_counts(df: DataFrame, path: str) -> None:
 
 def most_used_word_report(spark: SparkSession, folder: str) -> DataFrame:
     """The commonest lower-cased token (apostrophes kept inside tokens); ties to the greatest word."""
-    return most_used_word(review_texts(spark, folder), "text", mode="apostrophe")
+    return most_used_word(review_texts(spark, folder), "text", mode="apostrophe", times="times")
 
 
 def review_trigram_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each case-sensitive word trigram within a line."""
-    return ngram_count(review_texts(spark, folder), "text", n=3, name="trigram")
+    return ngram_count(review_texts(spark, folder), "text", n=3, name="trigram", times="times")
 
 
 def useful_review_words(spark: SparkSession, folder: str, min_count: int = 1000) -> DataFrame:
     """Words over-represented in reviews with more than five useful votes, and in reviews with none."""
     texts = review_texts(spark, folder, "useful")
     segments = {"useful": F.col("useful") > 5, "useless": F.col("useful") == 0}
-    return distinctive_words(texts, "text", segments, min_count=min_count)
+    return distinctive_words(texts, "text", segments, min_count=min_count, times="times")
 
 
 def write_segment_words(df: DataFrame, folder: str) -> None:
@@ -57,4 +66,4 @@ def write_segment_words(df: DataFrame, folder: str) -> None:
 
 def frequent_words_approx(spark: SparkSession, folder: str, share: float = 0.001) -> DataFrame:
     """Lower-cased words making up at least ``share`` of all tokens, with their counts."""
-    return frequent_words(review_texts(spark, folder), "text", share=share)
+    return frequent_words(review_texts(spark, folder), "text", share=share, times="times")

@@ -9,7 +9,7 @@ import pytest
 import regex
 
 from tablekit.functions.scalars import tokens
-from tablekit.operators.text import distinctive_words, most_used_word, ngram_count
+from tablekit.operators.text import distinctive_words, most_used_word, ngram_count, word_count
 from tablekit.plans import review_text as RT
 
 WORD = regex.compile(r"[\p{L}\p{N}_]+")
@@ -115,3 +115,14 @@ def test_empty_segment_gives_no_rows(spark):
     got = distinctive_words(seg, "t", {"none": seg.s == 1, "all": seg.s == 0}, min_count=1).collect()
     assert {r["segment"] for r in got} == {"all"}
     assert all(abs(r["score"]) < 1e-12 for r in got)
+
+
+def test_negative_times_take_copies_back(spark):
+    df = spark.createDataFrame([("a b a", 1), ("a b a", 1), ("a b a", -1), ("c", 1)], "t string, times int")
+    assert {r["word"]: r["n"] for r in word_count(df, "t", "word", times="times").collect()} == {"a": 2, "b": 1, "c": 1}
+
+
+def test_review_texts_are_not_shuffled_to_drop_copies(spark, sf_small):
+    plan = RT.long_word_count(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    with_text = [line for line in plan.splitlines() if "Exchange" in line and "text#" in line]
+    assert with_text and all("copies#" in line for line in with_text)  # only texts of repeated ids move
