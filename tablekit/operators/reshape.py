@@ -143,11 +143,6 @@ def wide_to_series(
     return df.selectExpr(_q(id_col), series_generator(pairs, date_name, value, value_sql))
 
 
-def column_sums(df: DataFrame, cols: Sequence[str], cast: str = "bigint") -> DataFrame:
-    """One row with the sum of each column (0 when there are no rows), from one aggregation."""
-    return df.selectExpr(*[f"CAST(coalesce(sum({_q(c)}), 0) AS {cast}) AS {_q(c)}" for c in cols])
-
-
 def row_stats(cols: Sequence[str]) -> tuple[Column, Column]:
     """Sum and mean across columns of one row; null when any input is null.
 

@@ -93,7 +93,7 @@ def _calendar(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def _daily_sums(df: DataFrame) -> DataFrame:
-    """One row per day column: the sum of that day over the given pages (0 when there are none).
+    """One row per day column: the sum of that day over the given pages and their number (0 when there are none).
 
     The day cells are generated and summed per day inside the scan stage
     (partial aggregation), so only one partial sum per day and task is
@@ -101,9 +101,9 @@ def _daily_sums(df: DataFrame) -> DataFrame:
     """
     pairs = date_columns(df, PREFIX, DATE_FORMAT)
     cells = df.selectExpr(series_generator(pairs, "view_date", "views"))
-    sums = cells.groupBy("view_date").agg(F.sum("views").alias("total_views"))
+    sums = cells.groupBy("view_date").agg(F.sum("views").alias("total_views"), F.count(F.lit(1)).alias("n_pages"))
     return _calendar(df.sparkSession, df).join(sums, "view_date", "left").select(
-        "view_date", F.coalesce("total_views", F.lit(0)).cast("long").alias("total_views")
+        "view_date", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("total_views", "n_pages")]
     )
 
 
@@ -137,9 +137,7 @@ def selected_top_pages(spark: SparkSession, folder: str, n: int = 50000) -> Data
 
 def top_pages_deseasonalized(spark: SparkSession, folder: str, n: int = 50000) -> DataFrame:
     """Raw and weekday-adjusted daily totals over the ``n`` most viewed complete pages."""
-    chosen = selected_top_pages(spark, folder, n)
-    counted = chosen.agg(F.count(F.lit(1)).alias("n_pages"))
-    daily = _daily_sums(chosen).crossJoin(F.broadcast(counted))
+    daily = _daily_sums(selected_top_pages(spark, folder, n))
     adjusted = deseasonalize(daily, "view_date", "total_views", name="adjusted_views")
     return adjusted.select("view_date", "weekday", "n_pages", "total_views", "adjusted_views").orderBy("view_date")
 
