@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 from pyspark.sql.window import Window
 
+from tablekit.session import materialize
+
 
 def _partitions(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -152,11 +154,15 @@ def group_argmax(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def ecdf(df: DataFrame, col: str, positive_only: bool = False, name: str = "ecdf") -> DataFrame:
-    """One row per distinct non-null value with the fraction of rows at or below it."""
+    """One row per distinct non-null value with the fraction of rows at or below it.
+
+    The value counts are written to the checkpoint folder once, since ranges,
+    offsets and the total all read them.
+    """
     values = df.select(F.col(col)).where(F.col(col).isNotNull())
     if positive_only:
         values = values.where(F.col(col) > 0)
-    counts = values.groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
+    counts = materialize(values.groupBy(col).agg(F.count(F.lit(1)).alias("__n")), "value-counts")
     total = counts.agg(F.sum("__n").alias("__total"))
     cum = running_total(counts, col, "__n", name="__cum")
     return cum.crossJoin(F.broadcast(total)).select(
