@@ -1,11 +1,15 @@
 """Main text of web pages by the distribution of text over line blocks.
 
 Markup is stripped and every block element becomes a line.  Lines in menus,
-notices, adverts and the like count as empty.  Text lengths are summed over
-windows of neighbouring lines; the text surges where the sum rises above a
-threshold and dives where it falls below.  The stretch with most text is the
-main text.  If most of it stands in one ``article`` or ``main`` element, the
-stretch is fitted to that element, which keeps short paragraphs at its ends.
+notices, adverts and the like count as empty, and empty lines are left out.
+Text lengths are summed over windows of neighbouring lines; a stretch of text
+begins where the sum first rises above a threshold and ends where it last falls
+below.  Headings and short paragraphs in between belong to it.  Stretches are
+parted by the borders of ``article`` and ``main`` elements, and by lists of links
+to other pages unless the text on both sides is longer than the list.  The
+stretch with most text is the main text.  If most of it stands in one ``article``
+or ``main`` element, the stretch is fitted to that element, which keeps short
+paragraphs at its ends.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 import html as references
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +25,8 @@ from pyspark.sql import functions as F
 
 #: Lines in a window, and characters in it from which it counts as text.
 WINDOW, SURGE = 3, 80
+#: Links from which neighbouring lines without other words are a list of links.
+LINKS = 3
 
 #: Elements whose text is never shown or never belongs to an article.
 DROPPED = frozenset("nav footer aside form button select option textarea noscript iframe svg object template dialog menu".split())
@@ -42,6 +49,10 @@ CONTENT = frozenset(("article", "main"))
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
+_ELSEWHERE = re.compile(r"""\bhref\s*=\s*["']?\s*[^"'\s#>]""", re.I)
+
+#: Text, number of the article that holds it (0: none), and number of links if all its words stand in links to other pages.
+Line = tuple[str, int, int]
 
 
 def _is_noise(name: str, attributes: str, in_article: bool) -> bool:
@@ -52,21 +63,28 @@ def _is_noise(name: str, attributes: str, in_article: bool) -> bool:
     return any(not NOISE.isdisjoint(_WORD.findall(m.lower())) for m in _MARKS.findall(attributes))
 
 
-def lines_of(page: str) -> list[tuple[str, int]]:
-    """The lines of a page and the number of the article that holds each (0: none); dropped lines are empty."""
-    lines: list[tuple[str, int]] = []
+def lines_of(page: str) -> list[Line]:
+    """The lines of a page that hold text, without dropped ones."""
+    lines: list[Line] = []
     piece: list[str] = []
+    unlinked: list[str] = []  # the parts of the line outside of links
     dropped: list[str] = []  # open elements inside a dropped one, that one first
-    article = articles = depth = at = 0
+    article = articles = depth = at = links = 0
+    linked = around = False  # inside a link, and one that began before this line
 
     def end_line() -> None:
-        lines.append((" ".join(references.unescape("".join(piece)).split()), article))
+        text = " ".join(references.unescape("".join(piece)).split())
+        if text:
+            lines.append((text, article, 0 if links and re.search(r"\w", references.unescape("".join(unlinked))) else links))
         piece.clear()
+        unlinked.clear()
 
     while True:
         tag = _TAG.search(page, at)
         if not dropped:
             piece.append(page[at : tag.start() if tag else len(page)])
+            if not linked:
+                unlinked.append(piece[-1])
         if not tag:
             break
         at = tag.end()
@@ -89,8 +107,13 @@ def lines_of(page: str) -> list[tuple[str, int]]:
         if name in INLINE and (closing or not _is_noise(name, tag[3], article > 0)):
             if name == "br":
                 piece.append(" ")
+            elif name == "a":
+                linked, around = not closing and bool(_ELSEWHERE.search(tag[3])), False
+                links += linked
             continue
         end_line()
+        linked = around = linked and (around or not closing)  # an unclosed link ends with the element that holds it
+        links = int(linked)
         if name in CONTENT:
             depth += -1 if closing else 1
             if not closing and depth == 1:
@@ -103,27 +126,46 @@ def lines_of(page: str) -> list[tuple[str, int]]:
     return lines
 
 
+def _parts(lines: list[Line]) -> Iterator[tuple[int, int]]:
+    """Start and end of the runs of lines between lists of links and borders of articles."""
+    start = at = inside = 0
+    for (article, linked), run in groupby(lines, lambda line: (line[1], line[2] > 0)):
+        links = [n for _, _, n in run]
+        is_list = linked and not article and sum(links) >= LINKS
+        if is_list or article != inside:
+            yield start, at
+            start = at + len(links) * is_list
+        inside = article
+        at += len(links)
+    yield start, at
+
+
 def main_text(page: str | None) -> str:
     """The lines of a page's main text, joined by line breaks; empty if there is none."""
     lines = lines_of(page or "")
-    sizes = [len(text) for text, _ in lines]
-    sums = [sum(sizes[i : i + WINDOW]) for i in range(len(sizes))]
-    best, start = (0, 0, len(lines)), None
-    for i, total in enumerate([*sums, 0]):
-        if start is None and total >= SURGE:
-            start = i
-        elif start is not None and total < SURGE:
-            end = min(len(lines), i + WINDOW - 1)
-            best = max(best, (sum(sizes[start:end]), start - len(lines), end))
-            start = None
-    text, start, end = best[0], best[1] + len(lines) if best[0] else 0, best[2]
+    sizes = [len(text) for text, _, _ in lines]
+    stretches: list[tuple[int, int, int]] = []  # characters, start and end
+    for start, end in _parts(lines):
+        full = [i for i in range(start, end) if sum(sizes[i : min(end, i + WINDOW)]) >= SURGE]
+        if not full:
+            continue
+        start, end = full[0], min(end, full[-1] + WINDOW)
+        text = sum(sizes[start:end])
+        if stretches and lines[start][1] == lines[stretches[-1][1]][1]:
+            before, first, last = stretches[-1]
+            between = sum(sizes[last:start])
+            if between < min(before, text):
+                stretches.pop()
+                start, text = first, before + between + text
+        stretches.append((text, start, end))
+    text, start, end = max(stretches, key=lambda s: s[0], default=(0, 0, len(lines)))
     held = {}
-    for size, (_, article) in zip(sizes[start:end], lines[start:end]):
+    for size, (_, article, _) in zip(sizes[start:end], lines[start:end]):
         held[article] = held.get(article, 0) + size
     most = max(held, key=held.get, default=0)
     if most and 2 * held[most] >= text:
-        return "\n".join(line for line, article in lines if article == most and line)
-    return "\n".join(line for line, _ in lines[start:end] if line)
+        return "\n".join(line for line, article, _ in lines if article == most)
+    return "\n".join(line for line, _, _ in lines[start:end])
 
 
 def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:

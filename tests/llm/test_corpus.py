@@ -196,6 +196,22 @@ def test_main_text(spark, folder):
     assert main_text.main_text(page) == "Title\n" + " ".join(["Long text."] * 20) + "\nShort."
 
 
+def test_main_text_keeps_all_sections():
+    # Invented pages without an article element.
+    first, second, last = ("One more sentence. " * n for n in (16, 21, 12))
+    sections = ["Title", first.strip(), "History", second.strip(), "Yes.", "No.", "Why?", "So.", last.strip()]
+    page = "<div><h2>Title</h2><p>{}</p><h2>History</h2><p>{}</p><p>Yes.</p><p>No.</p><h3>Why?</h3><p>So.</p><p>{}</p></div>".format(first, second, last)
+    assert main_text.main_text(page) == "\n".join(sections)
+    assert main_text.main_text(page.replace("<h2>History", "<div class=advert><p>Buy this.</p></div><h2>History")) == "\n".join(sections)
+
+    menu = "<ul>" + "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(40)) + "</ul>"
+    assert main_text.main_text(menu + page + menu + f"<p>{'About this site. ' * 8}</p>") == "\n".join(sections)
+    contents = menu.replace("'/", "'#")
+    assert main_text.main_text(f"<p>{first}</p>{contents}<p>{second}</p>").split("\n") == [first.strip(), *(f"Topic {i}" for i in range(40)), second.strip()]
+    more = "<ul><li><a href=/a>Read this</a><li><a href=/b>And this</a><li><a href=/c>And that</a></ul>"
+    assert main_text.main_text(f"<p>{first}</p>{more}<p>{second}</p>").split("\n") == [first.strip(), "Read this", "And this", "And that", second.strip()]
+
+
 def test_disclosing_terms_are_protected(spark):
     # Invented people and addresses: one name appears only beside its own address.
     rows = [(i, f"{prose(i, 8, 'k')} Zorblatt writes from zb@mail.example {prose(i + 50, 8, 'm')}") for i in range(5)]
