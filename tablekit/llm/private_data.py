@@ -5,7 +5,8 @@ Other words can disclose such an entity although they are harmless by form: a
 name that the corpus only shows beside one address identifies its owner.  Corpus
 co-occurrence measures this.  The pointwise mutual information of a term and an
 entity, divided by the information content of the entity, is the share of the
-entity that the term reveals.  Terms above a threshold are protected as well.
+entity that the term reveals.  Terms above a threshold are protected as well, in
+every document that holds them.
 """
 
 from __future__ import annotations
@@ -99,11 +100,28 @@ def _nearby(text: str, spans: list[Span]) -> Iterator[tuple[str, str, int]]:
                 yield f"{kind}:{entity}", term, around
 
 
+def _term_bits(terms: DataFrame) -> np.ndarray:
+    """A bitmap of the hashes of ``term``; at most ``FILTER_BITS / 32`` rows reach the driver."""
+    slot = F.pmod(F.crc32(F.col("term").cast("binary")), F.lit(FILTER_BITS))
+    cells = terms.select(F.shiftright(slot, 5).alias("cell"), F.expr("shiftleft(1L, cast(crc32(cast(term as binary)) & 31 as int))").alias("bit")).groupBy("cell").agg(F.bit_or("bit").alias("bits")).toPandas()
+    bitmap = np.zeros(FILTER_BITS // 32, np.int64)
+    bitmap[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
+    return bitmap
+
+
+def _likely_terms(text: str | None, bitmap: np.ndarray) -> list[str]:
+    """The different terms of a text whose bits are set: all that the bitmap was made of, and a few others."""
+    terms = [*{_term(w) for w in (text or "").split()}]
+    slots = np.fromiter((crc32(t.encode("utf-8", "surrogatepass")) for t in terms), np.int64, len(terms)) % FILTER_BITS
+    return [terms[k] for k in np.flatnonzero(bitmap[slots >> 5] >> (slots & 31) & 1)]
+
+
 def disclosing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``terms`` of documents that hold an entity and words which disclose it.
+    """``id`` and ``terms`` of all documents with words that disclose an entity, whether or not they hold it too.
 
-    All counts are taken over all documents.  Candidate terms are found in the
-    corpus through a bitmap of fixed size and then joined exactly.
+    All counts are taken over all documents.  Candidate terms, and later the
+    disclosing ones, are found in the corpus through a bitmap of fixed size and
+    then joined exactly.  Documents without an id share one row.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -118,19 +136,13 @@ def disclosing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     pairs = beside.groupBy("entity", "term", "around").agg(F.count("*").alias("n")).groupBy("entity", "term").agg(F.count("*").alias("n_around"), F.sum("n").alias("n_both")).where(F.col("n_around") >= SUPPORT)
     pairs = materialize(pairs, "pairs")
 
-    slot = F.pmod(F.crc32(F.col("term").cast("binary")), F.lit(FILTER_BITS))
-    cells = pairs.select(F.shiftright(slot, 5).alias("cell"), F.expr("shiftleft(1L, cast(crc32(cast(term as binary)) & 31 as int))").alias("bit")).groupBy("cell").agg(F.bit_or("bit").alias("bits")).toPandas()
-    bitmap = np.zeros(FILTER_BITS // 32, np.int64)
-    bitmap[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
-    shared = spark.sparkContext.broadcast(bitmap)
+    candidates = spark.sparkContext.broadcast(_term_bits(pairs))
 
     def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found: Counter[str] = Counter()
-            for text in batch["text"] if shared.value.any() else ():
-                terms = [*{_term(w) for w in (text or "").split()}]
-                slots = np.fromiter((crc32(t.encode("utf-8", "surrogatepass")) for t in terms), np.int64, len(terms)) % FILTER_BITS
-                found.update(terms[k] for k in np.flatnonzero(shared.value[slots >> 5] >> (slots & 31) & 1))
+            for text in batch["text"] if candidates.value.any() else ():
+                found.update(_likely_terms(text, candidates.value))
             yield pd.DataFrame(list(found.items()), columns=["term", "n"])
 
     spread = texts.mapInPandas(occurrences, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
@@ -138,8 +150,18 @@ def disclosing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     total = F.lit(float(max(2, docs.count())))
     information = F.log(total / F.col("n_entity"))
     shown = F.log(F.least("n_both", "n_entity", "n_term") * total / (F.col("n_entity") * F.col("n_term")))
-    telling = pairs.join(holders, "entity").join(spread, "term").where((information > 0) & (shown >= DISCLOSURE * information)).select("entity", "term")
-    return beside.join(telling, ["entity", "term"]).groupBy("id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    telling = pairs.join(holders, "entity").join(spread, "term").where((information > 0) & (shown >= DISCLOSURE * information)).select("term").distinct()
+    telling = materialize(telling, "telling")
+    protected = spark.sparkContext.broadcast(_term_bits(telling))
+
+    def holding(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(i, term) for i, text in zip(batch["id"], batch["text"]) for term in _likely_terms(text, protected.value)] if protected.value.any() else []
+            yield pd.DataFrame(rows, columns=["id", "term"])
+
+    # As text, because pandas turns whole numbers beside nulls into floats, which round large ids.
+    held = texts.select(F.col("id").cast("string"), "text").mapInPandas(holding, "id string, term string").join(telling, "term")
+    return held.groupBy(F.col("id").cast(id_type).alias("id")).agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def all_spans(text: str | None, terms) -> list[Span]:
@@ -172,7 +194,7 @@ def sanitised(text: str | None, terms) -> str | None:
 def with_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns of ``docs``, and in ``disclosing`` the terms to protect (null if none)."""
     terms = disclosing_terms(docs, id_col, text_col).select(F.col("id").alias("disclosing_id"), F.col("terms").alias("disclosing"))
-    return docs.join(terms, docs[id_col] == F.col("disclosing_id"), "left").drop("disclosing_id")
+    return docs.join(terms, docs[id_col].eqNullSafe(F.col("disclosing_id")), "left").drop("disclosing_id")
 
 
 def without_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

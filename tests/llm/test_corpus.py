@@ -221,6 +221,16 @@ def test_disclosing_terms_are_protected(spark):
     assert clean[30]["text"] == rows[30][1] and clean[60]["text"] is None
 
 
+def test_disclosing_terms_are_protected_in_every_document(spark):
+    # Invented people and addresses: the name stands beside its address, far from it, and without it.
+    rows = [(i, f"{prose(i, 8, 'k')} Zorblatt writes from zb@mail.example {prose(i + 50, 8, 'm')}") for i in range(20)]
+    rows += [(20, f"Zorblatt {prose(90, 200)} zb@mail.example"), (2**60 + 1, f"{prose(91, 20)} Zorblatt, {prose(92, 20)}"), (None, f"Zorblatt {prose(93, 20)}")]
+    rows += [(i, prose(i, 30)) for i in range(22, 2000)]
+    clean = by_id(private_data.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert len(clean) == len(rows) and not any("Zorblatt" in r["text"] for r in clean.values())
+    assert clean[2**60 + 1]["text"] == rows[21][1].replace("Zorblatt,", ",") and clean[30]["text"] == rows[31][1]
+
+
 def test_words_beside_many_addresses():
     # Invented addresses: thousands in one text, each beside words of its own.
     text = " ".join(f"left{'x' * (i % 3)} u{i}@mail.example, right" for i in range(20000))
