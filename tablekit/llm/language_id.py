@@ -101,8 +101,9 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> Centroids:
     """
     known = docs.where("lang is not null")
     totals = known.groupBy("lang").agg(F.count("*").alias("n"))
-    quota = F.broadcast(totals.orderBy(F.desc("n"), "lang").limit(sample).select(F.col("lang").alias("sampled"), F.least(F.lit(1.0), sample / F.col("n")).alias("rate")))
     n_languages = max(1, min(sample, totals.count()))
+    rate = F.least(F.lit(1.0), sample / (n_languages * F.col("n")))
+    quota = F.broadcast(totals.orderBy(F.desc("n"), "lang").limit(sample).select(F.col("lang").alias("sampled"), rate.alias("rate")))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,7 +111,7 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> Centroids:
             found = [(i, lang, c.astype("<f4").tobytes()) for i, lang, c in zip(batch["doc_id"], batch["lang"], map(trigram_counts, batch["text"])) if c is not None]
             yield pd.DataFrame(found, columns=["doc_id", "lang", "counts"])
 
-    chosen = known.join(quota, known["lang"] == F.col("sampled")).where(place < F.col("rate") / n_languages)
+    chosen = known.join(quota, known["lang"] == F.col("sampled")).where(place < F.col("rate"))
     rows = chosen.select("doc_id", "text", "lang").mapInPandas(count, "doc_id long, lang string, counts binary").toPandas().sort_values(["doc_id", "lang"])
     return fit_centroids(np.frombuffer(b"".join(rows["counts"]), "<f4").reshape(-1, BUCKETS), rows["lang"].tolist())
 

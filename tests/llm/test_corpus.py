@@ -171,6 +171,14 @@ def test_languages(spark, folder, texts):
     assert [model.nearest(mixed(k))[0] for k in "abab"] == list("abab") and model.nearest("12 !")[0] == "und"
 
 
+def test_rare_languages_are_learned_from_all_their_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "fit_centroids", lambda counts, languages: Counter(languages))
+    sizes = {"large": 3000, "middle": 1000, "rare": 15}
+    rows = [(i, prose(i, 5), lang) for i, lang in enumerate(lang for lang, n in sizes.items() for _ in range(n))]
+    used = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 600)
+    assert used["rare"] == 15 and all(150 < used[lang] < 250 for lang in ("large", "middle"))
+
+
 def test_packing_loses_and_overlaps_nothing(spark, folder, texts):
     rows = packing.packed_documents(spark, folder).collect()
     encode = tiktoken.Encoding.encode_ordinary
