@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from tablekit.llm.hashing import mixed, shingle_hashes, split_words, word_hashes
 from tablekit.session import materialize
 
-#: Words in a window, bits in the bitmap of shared representatives, most windows in a stretch.
-LENGTH, BITMAP_BITS, STRETCH = 50, 1 << 26, 64
+#: Words in a window, bits in the bitmap of shared representatives.
+LENGTH, BITMAP_BITS = 50, 1 << 26
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -72,6 +72,8 @@ def _bitmap(shared: DataFrame) -> np.ndarray:
 
 
 def _stretches(shared, length: int):
+    most = length + 1  # windows in a stretch; the first and the last then cover all its words, so they tell stretches apart
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bitmap = shared.value
         for batch in batches:
@@ -85,8 +87,8 @@ def _stretches(shared, length: int):
                 edges = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
                 for start, end in zip(edges.tolist(), [*edges[1:].tolist(), len(least)]):
                     if known[start]:
-                        for at in range(start, end, STRETCH):
-                            part = windows[at : min(end, at + STRETCH)]
+                        for at in range(start, end, most):
+                            part = windows[at : min(end, at + most)]
                             key = mixed(part[:1] * np.uint64(3) + part[-1:] * np.uint64(5) + np.uint64(len(part)))[0]
                             rows.append((key.astype(np.int64), doc_id, at, len(part), part.view(np.int64)))
             yield pd.DataFrame(rows, columns=["stretch", "id", "start", "n", "windows"])

@@ -152,6 +152,14 @@ def test_repeated_passages(spark, folder, texts):
         assert (found[i]["n_removed"], found[i]["kept_sha256"]) == (len(gone), hashlib.sha256(kept).hexdigest()), i
 
 
+def test_a_word_amid_repetitions_stays(spark):
+    # Made-up texts of one repeated word; all their windows have the same representative.
+    texts = [" ".join(["again"] * 55 + [word] + ["again"] * 100) for word in ("w1", "w3")]
+    assert all(len(np.unique(passages.windows_of(t)[1])) == 1 for t in texts)
+    clean = by_id(passages.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert clean[0]["text"] == texts[0] and clean[1]["text"] == "w3"
+
+
 def test_encoding_joins_halves_exactly(monkeypatch):
     monkeypatch.setattr(tokens, "LEAF", 7)
     bpe, rng = tokens.codec(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")), random.Random(4)
