@@ -143,6 +143,17 @@ def filter_group_size(df: DataFrame, keys: Sequence[str], min_rows: int, name: s
     return out.withColumnRenamed("__size", name) if name else out.drop("__size")
 
 
+def runs_of_rows(df: DataFrame, group: str, order: str, value: str, name: str = "run") -> DataFrame:
+    """Number the longest runs of neighbouring rows with the same ``value`` in each group, from 1.
+
+    Rows are neighbours in the order of ``order``, which must be unique in a group.
+    Both window steps share one partitioning and sort.
+    """
+    rows = Window.partitionBy(group).orderBy(order)
+    begins = ~F.col(value).eqNullSafe(F.lag(value).over(rows)) | (F.row_number().over(rows) == 1)
+    return df.withColumn("__begins", begins).withColumn(name, F.count_if("__begins").over(rows).cast("int")).drop("__begins")
+
+
 def group_argmax(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Rows at their group's maximum of ``value``, ties kept.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.distributions import box_stats, histogram, integer_histogram
+from tablekit.operators.overlap import most_similar_sets
 from tablekit.operators.reshape import split_explode
 from tablekit.sources.files import table, write_csv, write_lines, write_table
 
@@ -149,6 +150,32 @@ def write_reviewer_histograms(df: DataFrame, path: str) -> None:
     write_csv(df, path, order_by=["reach"], partition_by=["segment"])
 
 
+def business_also_reviewed(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every reviewed business, the ``k`` others that share the largest part of its reviewers.
+
+    Businesses missing from the directory count too.  Repeated reviews change nothing.
+    """
+    found = most_similar_sets(reviews(spark, folder), "business_id", "user_id", k)
+    return found.withColumnRenamed("other", "other_id")
+
+
+BUSINESS_ALSO_REVIEWED_SQL = """
+WITH r AS (SELECT DISTINCT business_id, user_id FROM reviews),
+c AS (SELECT business_id, count(*) AS size FROM r GROUP BY business_id),
+p AS (
+  SELECT a.business_id, b.business_id AS other_id, count(*) AS n_shared
+  FROM r a JOIN r b ON a.user_id = b.user_id AND a.business_id <> b.business_id GROUP BY ALL
+),
+s AS (
+  SELECT p.*, n_shared / (c.size + d.size - n_shared) AS similarity
+  FROM p JOIN c USING (business_id) JOIN c d ON d.business_id = p.other_id
+)
+SELECT business_id, rank::INT AS rank, other_id, n_shared, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY similarity DESC, other_id) AS rank FROM s
+) WHERE rank <= 10
+"""
+
+
 # -- business directory summaries --------------------------------------------
 
 def business_star_histograms(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql.window import Window
 
 from tablekit.functions.scalars import ratio
 from tablekit.operators.aggregate import crosstab
+from tablekit.operators.joins import unordered_pairs
+from tablekit.operators.ratings import margin_ratings
+from tablekit.operators.windows import runs_of_rows
 from tablekit.sources.files import table, write_lines
 
 PLAY_SCHEMA = (
@@ -89,6 +92,42 @@ GROUP BY a.posteam ORDER BY mean_margin DESC
 """
 
 
+def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Teams rated by yardage margin, allowing for the strength of their opponents, best first.
+
+    A rating is the margin to expect against an average team of the same connected
+    group of opponents.
+    """
+    totals = team_plays(spark, folder, "GameID", "YardsGained").groupBy("GameID", "posteam").agg(F.sum("YardsGained").alias("yards")).where("yards is not null")
+    sides = totals.select("GameID", F.struct("posteam", "yards").alias("side"))
+    meetings = unordered_pairs(sides, "GameID", "side").select(
+        F.col("member_a.posteam").alias("team"), F.col("member_b.posteam").alias("opponent"),
+        (F.col("member_a.yards") - F.col("member_b.yards")).alias("margin"),
+    )
+    return margin_ratings(meetings, "team", "opponent", "margin").orderBy(F.col("rating").desc(), "team")
+
+
+def game_drives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every game's drives: unbroken runs of plays by one team, with their yards and last play.
+
+    Plays without a team never split a drive, nor do quarters.
+    """
+    plays_ = team_plays(spark, folder, "GameID", "PlayType", "YardsGained")
+    return runs_of_rows(plays_, "GameID", "play_id", "posteam", name="drive").groupBy("GameID", "drive", "posteam").agg(
+        F.count(F.lit(1)).alias("n_plays"), F.sum("YardsGained").alias("yards"), F.max_by("PlayType", "play_id").alias("last_play_type")
+    )
+
+
+GAME_DRIVES_SQL = """
+WITH p AS (SELECT DISTINCT ON (play_id) * FROM plays WHERE posteam IS NOT NULL),
+c AS (SELECT *, coalesce(posteam <> lag(posteam) OVER (PARTITION BY GameID ORDER BY play_id), true) AS begins FROM p),
+d AS (SELECT *, (count(*) FILTER (WHERE begins) OVER (PARTITION BY GameID ORDER BY play_id))::INT AS drive FROM c)
+SELECT GameID, drive, posteam, count(*)::BIGINT AS n_plays, sum(YardsGained)::BIGINT AS yards,
+       arg_max_null(PlayType, play_id) AS last_play_type
+FROM d GROUP BY GameID, drive, posteam
+"""
+
+
 def team_run_pass_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Run plays over pass plays per team with both, smallest ratio first."""
     p = team_plays(spark, folder, "PlayType")
