@@ -24,6 +24,7 @@ from tablekit.operators.regress import (
     random_forest,
 )
 from tablekit.operators.windows import filter_group_size, group_argmax
+from tablekit.sources.drops import latest_records, load_drops, parse_csv_drops
 from tablekit.sources.files import csv_to_jsonl, table, write_lines
 
 BEER_SCHEMA = "id bigint, name string, style string, abv string, ibu string, ounces double, brewery_id bigint"
@@ -405,3 +406,24 @@ BREWERIES_PER_CITY_SQL = """
 SELECT city, count(DISTINCT brewery_id)::BIGINT AS n_breweries FROM breweries
 WHERE brewery_id IS NOT NULL AND name IS NOT NULL AND city IS NOT NULL AND state IS NOT NULL GROUP BY city
 """
+
+
+# -- daily drops ---------------------------------------------------------------
+
+BEER_DROP_SCHEMA = "id bigint, name string, style string, abv double, ibu double, ounces double, brewery_id bigint"
+
+
+def beer_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the delivered CSV files, typed or with the reason why it or its file is set aside."""
+    files = table(spark, folder, "beer_files", "file_id bigint, content string")
+    return parse_csv_drops(files, BEER_DROP_SCHEMA, "id", null_tokens=NULL_TOKENS)
+
+
+def beer_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The current beer table: each beer's last good record in the latest file that holds one."""
+    return latest_records(beer_drops(spark, folder), "id")
+
+
+def write_beer_drops(spark: SparkSession, folder: str, name: str, rejects: str) -> None:
+    """Replace the beer table ``name`` and the table of rejected files and records."""
+    load_drops(beer_drops(spark, folder), "id", name, rejects)
