@@ -121,3 +121,36 @@ def frequent_words(df: DataFrame, text: str, share: float = 0.001, mode: str = "
         .where(F.col("approx_n") >= F.lit(share) * F.col("__total"))
         .select("word", "approx_n")
     )
+
+
+#: Words whose weights are sent to every task; they make up most of any text.
+COMMON_WORDS = 50_000
+
+
+def class_scores(df: DataFrame, id_col: str, text: str, label: str, mode: str = "word") -> DataFrame:
+    """Naive Bayes scores ``(id, score)``: above 0 if the text reads more like those whose boolean ``label`` is true.
+
+    The weight of a word is the log ratio of its shares in the two classes, each count
+    raised by one; words found in neither add nothing.  Texts without a label are scored
+    but teach nothing.  The score is null if a class has no row.  ``id_col`` must be unique.
+
+    The weights of the commonest words are joined within each task, so only what the
+    texts hold of rarer words is shuffled, and no common word becomes a hot key.
+    """
+    rows = materialize(df.select(F.col(id_col).alias("id"), F.col(label).alias("label"), tokens(text, mode).alias("words")), "tokens")
+    sizes = rows.agg(F.count_if("label").alias("yes"), F.count_if(~F.col("label")).alias("no")).first()
+    if not sizes["yes"] or not sizes["no"]:
+        return rows.select(F.col("id").alias(id_col), F.lit(None).cast("double").alias("score"))
+    words = rows.select("id", "label", F.explode("words").alias("word"))
+    known = words.where("label is not null").groupBy("word").agg(F.count_if("label").alias("yes"), F.count_if(~F.col("label")).alias("no"))
+    counts = materialize(known, "word-counts")
+    totals = counts.agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"), F.count(F.lit(1)).alias("distinct"))
+    shift = F.ln((F.col("all_no") + F.col("distinct")) / (F.col("all_yes") + F.col("distinct")))
+    weights = counts.crossJoin(F.broadcast(totals)).select("word", (F.ln((F.col("yes") + 1) / (F.col("no") + 1)) + shift).alias("weight"), (F.col("yes") + F.col("no")).alias("n"))
+    common = materialize(weights.orderBy(F.col("n").desc(), "word").limit(COMMON_WORDS).select("word", "weight"), "common-words")
+    rare = weights.select("word", "weight").join(common, "word", "left_anti")
+    near = words.select("id", "word").join(F.broadcast(common), "word").groupBy("id").agg(F.sum("weight").alias("part"))
+    far = words.select("id", "word").join(F.broadcast(common), "word", "left_anti").join(rare, "word").groupBy("id").agg(F.sum("weight").alias("part"))
+    sums = near.union(far).groupBy("id").agg(F.sum("part").alias("part"))
+    prior = F.ln(F.lit(sizes["yes"] / sizes["no"]))
+    return rows.select("id").join(sums, "id", "left").select(F.col("id").alias(id_col), (prior + F.coalesce("part", F.lit(0.0))).alias("score"))

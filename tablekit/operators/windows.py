@@ -86,6 +86,23 @@ def with_position(
     )
 
 
+def with_sorted_position(df: DataFrame, order_by: Sequence[str], base: int = 1, name: str = "position") -> DataFrame:
+    """Consecutive row numbers (from ``base``) in ascending order of any columns, text included.
+
+    Spark samples the keys to cut the order into ranges of about equal size, so rows
+    that share a first key may still be split by the next one.  Each range is sorted and
+    numbered in its own task and written once; the row counts of the ranges before it
+    are then added.  The order is that of Spark (binary for text, nulls first).
+    """
+    row = F.monotonically_increasing_id()
+    ranged = materialize(df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumn("__row", row), "sorted-ranges")
+    rows = ranged.withColumn("__range", F.shiftright("__row", 33)).withColumn("__within", F.col("__row").bitwiseAND(2**33 - 1))
+    sizes = rows.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    return rows.join(F.broadcast(offsets), "__range").withColumn(name, F.col("__offset") + F.col("__within") + base).drop("__row", "__range", "__within", "__offset")
+
+
 def hash_position(df: DataFrame, key: str, name: str = "position", buckets: int = 1024) -> DataFrame:
     """Consecutive numbers 0..n-1 in an arbitrary but reproducible order (by hash of ``key``, then ``key``).
 

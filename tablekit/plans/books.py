@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.scalars import leading_int, split_list
 from tablekit.operators.clean import cut
+from tablekit.operators.windows import with_sorted_position
 from tablekit.sources.files import table
 
 BOOK_SCHEMA = (
@@ -141,3 +142,12 @@ SELECT genre, count(*)::BIGINT AS n_books, avg(book_rating) AS mean_rating, quan
        avg(pages) AS mean_pages, quantile_cont(pages, 0.5) AS median_pages
 FROM g GROUP BY genre
 """
+
+
+def book_title_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every book's position in the alphabetical (binary) order of titles; equal titles by id."""
+    titles = table(spark, folder, "books", BOOK_SCHEMA).select("book_id", "book_title")
+    return with_sorted_position(titles, ["book_title", "book_id"]).select("position", "book_id", "book_title")
+
+
+BOOK_TITLE_INDEX_SQL = "SELECT row_number() OVER (ORDER BY book_title, book_id) AS position, book_id, book_title FROM books"

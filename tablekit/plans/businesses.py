@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tablekit.operators.distributions import box_stats, histogram, integer_histogram
 from tablekit.operators.overlap import most_similar_sets
 from tablekit.operators.reshape import split_explode
+from tablekit.session import materialize
 from tablekit.sources.files import table, write_csv, write_lines, write_table
 
 BUSINESS_SCHEMA = (
@@ -176,6 +178,58 @@ SELECT business_id, rank::INT AS rank, other_id, n_shared, similarity FROM (
 """
 
 
+def reviewer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the reviewers who began in a month, how many wrote in each month since, months without any included.
+
+    Every cohort runs up to the latest month of all reviews.  Months come from the
+    stored dates as they are.
+    """
+    month = (F.year("date") * 12 + F.month("date") - 1).alias("month")
+    users = reviews(spark, folder).select("user_id", month).groupBy("user_id").agg(F.min("month").alias("cohort"), F.collect_set("month").alias("months"))
+    active = users.select("cohort", F.explode("months").alias("month")).groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("n_active"))
+    active = materialize(active, "active-reviewers")
+    last = active.agg(F.max("month").alias("last"))
+    sizes = active.where("month = cohort").select("cohort", F.col("n_active").alias("size"))
+    grid = sizes.crossJoin(F.broadcast(last)).select("cohort", "size", F.explode(F.sequence("cohort", "last")).alias("month"))
+    n = F.coalesce("n_active", F.lit(0))
+    return grid.join(active, ["cohort", "month"], "left").select(
+        F.make_date(F.expr("cohort div 12").cast("int"), F.col("cohort") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).alias("months_since"), n.alias("n_active"), (n / F.col("size")).alias("share"),
+    )
+
+
+REVIEWER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, date_trunc('month', date)::DATE AS month FROM reviews),
+u AS (SELECT user_id, min(month) AS cohort_month FROM m GROUP BY user_id),
+a AS (SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since, count(*) AS n FROM m JOIN u USING (user_id) GROUP BY ALL),
+s AS (SELECT cohort_month, count(*) AS size FROM u GROUP BY ALL),
+g AS (SELECT cohort_month, size, unnest(range(date_diff('month', cohort_month, (SELECT max(month) FROM m)) + 1)) AS months_since FROM s)
+SELECT cohort_month, months_since::INT AS months_since, coalesce(n, 0)::BIGINT AS n_active, coalesce(n, 0) / size AS share
+FROM g LEFT JOIN a USING (cohort_month, months_since)
+"""
+
+
+def city_spelling_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored spelling of a city with that city's commonest spelling in the same state.
+
+    Spellings mean the same city if they only differ in case or in spaces.  The
+    commonest one is that of most businesses, equals in binary order.
+    """
+    same = F.regexp_replace(F.trim(F.lower("city")), " +", " ")
+    counts = businesses(spark, folder).groupBy("state", "city").agg(F.count(F.lit(1)).alias("n_businesses")).withColumn("same", same).where("same <> ''")
+    best = Window.partitionBy("state", "same").orderBy(F.col("n_businesses").desc(), "city")
+    return counts.select("state", "city", F.first("city").over(best).alias("main_city"), "n_businesses")
+
+
+CITY_SPELLING_MERGE_SQL = """
+WITH c AS (
+  SELECT state, city, regexp_replace(trim(lower(city), ' '), ' +', ' ', 'g') AS same, count(*)::BIGINT AS n_businesses
+  FROM businesses GROUP BY ALL HAVING same <> ''
+)
+SELECT state, city, first_value(city) OVER (PARTITION BY state, same ORDER BY n_businesses DESC, city) AS main_city, n_businesses FROM c
+"""
+
+
 # -- business directory summaries --------------------------------------------
 
 def business_star_histograms(spark: SparkSession, folder: str) -> DataFrame:

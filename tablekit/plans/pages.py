@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablekit.functions.scalars import weekday_name
-from tablekit.operators.distributions import deseasonalize
+from tablekit.operators.distributions import deseasonalize, forecast_error, weekday_forecast
 from tablekit.operators.order import top_with_ties
 from tablekit.operators.reshape import date_columns, row_stats, series_generator, wide_to_series
 from tablekit.operators.windows import ecdf
@@ -262,3 +262,35 @@ d AS (
 )
 SELECT weekday, avg(total_views) AS mean_views FROM d GROUP BY weekday ORDER BY mean_views DESC
 """
+
+
+def page_view_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's expected views on each of the 60 days after the data ends: its recent median for that weekday."""
+    return weekday_forecast(page_views(spark, folder), "page").withColumnRenamed("date", "view_date")
+
+
+def page_view_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean absolute error of the same forecast on the last 60 days given, made from the days before them."""
+    return forecast_error(page_views(spark, folder), "page")
+
+
+_FORECAST_SQL = """
+WITH v AS (
+  SELECT page, strptime(name[3:], '%Y_%m_%d')::DATE AS day, views
+  FROM (UNPIVOT page_views ON COLUMNS('^d_') INTO NAME name VALUE views)
+),
+m AS (
+  SELECT page, dayofweek(day) AS w, median(views) AS forecast FROM v, (SELECT DATE '2016-12-31' - {skip} AS last)
+  WHERE day <= last AND day > last - 56 GROUP BY ALL
+),
+d AS (SELECT (DATE '2016-12-31' - {skip} + i)::DATE AS view_date FROM (SELECT unnest(range(1, 61))::INT AS i)),
+f AS (
+  SELECT p.page, d.view_date, m.forecast::DOUBLE AS forecast
+  FROM page_views p CROSS JOIN d LEFT JOIN m ON m.page = p.page AND m.w = dayofweek(d.view_date)
+)
+"""
+PAGE_VIEW_FORECAST_SQL = _FORECAST_SQL.format(skip=0) + "SELECT * FROM f"
+PAGE_VIEW_FORECAST_ERROR_SQL = _FORECAST_SQL.format(skip=60) + """
+SELECT count(*)::BIGINT AS n, avg(abs(forecast - views)) AS mean_absolute_error
+FROM f JOIN v ON v.page = f.page AND v.day = f.view_date WHERE forecast IS NOT NULL
+"""

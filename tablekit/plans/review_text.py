@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.operators.text import distinctive_words, frequent_words, most_used_word, ngram_count, word_count
-from tablekit.plans.businesses import reviews
+from tablekit.operators.text import class_scores, distinctive_words, frequent_words, most_used_word, ngram_count, word_count
+from tablekit.plans.businesses import reviews, unique_reviews
 from tablekit.session import materialize
 from tablekit.sources.files import write_lines
 
@@ -67,3 +67,35 @@ def write_segment_words(df: DataFrame, folder: str) -> None:
 def frequent_words_approx(spark: SparkSession, folder: str, share: float = 0.001) -> DataFrame:
     """Lower-cased words making up at least ``share`` of all tokens, with their counts."""
     return frequent_words(review_texts(spark, folder), "text", share=share, times="times")
+
+
+def review_tone_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review with ``score`` and ``tone``, learned from the words of reviews above and below three stars.
+
+    Unrated reviews and those of three stars are scored too.  Without a good or without
+    a bad review, score and tone are null.
+    """
+    revs = materialize(unique_reviews(reviews(spark, folder).select("review_id", "stars", "text")), "reviews")
+    good = F.when(F.col("stars") > 3, True).when(F.col("stars") < 3, False)
+    scores = class_scores(revs.withColumn("good", good), "review_id", "text", "good")
+    tone = F.when(F.col("score") > 0, "good").when(F.col("score") <= 0, "bad")
+    return revs.select("review_id", "stars").join(scores, "review_id").select("review_id", "stars", "score", tone.alias("tone"))
+
+
+def tone_agreement(scored: DataFrame) -> DataFrame:
+    """How many good (above three stars) and bad (below three) reviews get their own tone."""
+    own = F.when(F.col("stars") > 3, "good").when(F.col("stars") < 3, "bad")
+    rated = scored.withColumn("class", own).where("class is not null")
+    return rated.groupBy("class").agg(F.count(F.lit(1)).alias("n_reviews"), F.count_if(F.col("class") == F.col("tone")).alias("n_same_tone"))
+
+
+REVIEW_TONE_SCORES_SQL = r"""
+WITH r AS (SELECT DISTINCT review_id, stars, text FROM reviews),
+t AS (SELECT review_id, stars, unnest(regexp_extract_all(text, '[\p{L}\p{N}_]+')) AS w FROM r),
+c AS (SELECT w, count(*) FILTER (WHERE stars > 3) AS g, count(*) FILTER (WHERE stars < 3) AS b FROM t WHERE stars <> 3 GROUP BY w),
+n AS (SELECT sum(g) AS ng, sum(b) AS nb, count(*) AS v FROM c),
+p AS (SELECT ln((count(*) FILTER (WHERE stars > 3))::DOUBLE / nullif(count(*) FILTER (WHERE stars < 3), 0)) AS prior FROM r),
+s AS (SELECT review_id, sum(ln(((g + 1) / (ng + v)) / ((b + 1) / (nb + v)))) AS words FROM t JOIN c USING (w), n GROUP BY review_id)
+SELECT review_id, stars, prior + coalesce(words, 0) AS score, CASE WHEN score > 0 THEN 'good' WHEN score <= 0 THEN 'bad' END AS tone
+FROM r LEFT JOIN s USING (review_id), p
+"""
