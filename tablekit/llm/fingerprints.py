@@ -10,12 +10,9 @@ of every bin are stored.  Two unrelated bins agree by chance once in
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.llm.hashing import mixed, shingle_hashes, split_words, word_hashes
@@ -71,72 +68,23 @@ def fingerprint(text_col: str = "text") -> F.Column:
     return of(F.col(text_col))
 
 
-def with_following(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows ready for a streaming pass that sees each document followed by the next one.
+def compared_fingerprints(rows: DataFrame, text_col: str, others: list[str]) -> DataFrame:
+    """All columns of ``rows``, the ``fingerprint`` of ``text_col``, and ``<other>_fingerprint`` and
+    ``<other>_likeness`` (to ``text_col``) for each other text column.
 
-    Documents are cut into ranges of ascending ``id_col``; the first document of
-    a range is also sent to the range before it, marked ``follower`` (that of the
-    first range to the last one).  So the texts are shuffled once and no range
-    depends on another.  Rows come sorted by ``part``, ``id``, ``follower``.
-    Documents without an id come first.
-    """
-    spark = docs.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    steps = 4 * n
-    low, marks = keyed.agg(F.min("key"), F.percentile_approx("key", [i / steps for i in range(1, steps)], 10 * steps)).first()
-    heads = np.array(sorted({low, *(marks or [])} - {None}), np.int64)
-
-    @F.pandas_udf("part long, before long")
-    def place(keys: pd.Series) -> pd.DataFrame:
-        part = np.searchsorted(heads, keys.to_numpy(), side="right")
-        is_head = heads[np.maximum(part - 1, 0)] == keys.to_numpy()
-        before = np.where(part == 1, len(heads), part - 1)
-        return pd.DataFrame({"part": part, "before": np.where(is_head, before, -1)})
-
-    placed = keyed.withColumn("place", place("key"))
-    both = F.array(
-        F.struct(F.col("place.part").alias("part"), F.lit(0).alias("follower")),
-        F.struct(F.col("place.before").alias("part"), F.lit(1).alias("follower")),
-    )
-    return (
-        placed.select("id", "key", "text", F.explode(both).alias("to"))
-        .select("to.part", "to.follower", "key", "id", "text")
-        .where("part >= 0")
-        .repartition(n, "part")
-        .sortWithinPartitions("part", "follower", "key", "id")
-    )
-
-
-def _edited_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each document: its fingerprint, that of its edited text, and how alike they are."""
-    waiting = None
-    for batch in batches:
-        out = []
-        for part, follower, doc_id, text in zip(batch["part"], batch["follower"], batch["id"], batch["text"]):
-            text = text or ""
-            codes = bin_codes(text)
-            if waiting is not None and waiting[0] == part:
-                _, before_id, before, before_codes = waiting
-                half = len(before) // 2
-                edited = before[: len(before) - half] + text[:half]
-                edited_codes = bin_codes(edited)
-                digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-                out.append((before_id, len(before), digest, packed(before_codes), packed(edited_codes), likeness(before_codes, edited_codes), likeness(before_codes, codes)))
-            waiting = None if follower else (part, doc_id, text, codes)
-        yield pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
-
-
-def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """How the fingerprint of every document reacts to an edit.
-
-    The last half of each text is replaced by the beginning of the next
-    document's text; the report holds both fingerprints and the estimated
-    likeness of the document to its edited text and to the next document.
-    A null text counts as empty; equal texts have equal fingerprints.
+    Null texts count as empty, and equal texts have equal fingerprints.  A text that
+    comes again in the next row is not hashed anew.
     """
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return with_following(docs).mapInPandas(
-        _edited_pairs,
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
-    )
+    kinds = "fingerprint string" + "".join(f", {name}_fingerprint string, {name}_likeness double" for name in others)
+
+    @F.pandas_udf(kinds)
+    def compare(texts: pd.DataFrame) -> pd.DataFrame:
+        out, known = [], {}
+        for row in texts.itertuples(index=False):
+            known = {text: known[text] if text in known else bin_codes(text) for text in row}
+            own, *rest = (known[text] for text in row)
+            out.append([packed(own), *(value for codes in rest for value in (packed(codes), likeness(own, codes)))])
+        return pd.DataFrame(out, columns=[kind.split()[0] for kind in kinds.split(", ")])
+
+    found = rows.withColumn("found", compare(F.struct(text_col, *others)))
+    return found.select(*rows.columns, "found.*")

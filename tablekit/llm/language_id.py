@@ -27,6 +27,7 @@ REJECTED_SHARE = 0.01
 #: Language of texts without letters.
 UNKNOWN = "und"
 
+#: Letters and numerals such as ½, which only ``isalpha`` tells apart.
 _LETTER = re.compile(r"[^\W\d_]")
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 _BLOCK = 1 << 20
@@ -34,7 +35,7 @@ _BLOCK = 1 << 20
 
 def trigram_counts(text: str | None) -> np.ndarray | None:
     """Hashed trigram counts of a text's letters, words separated by one space; None without letters."""
-    if not text or not _LETTER.search(text):
+    if not text or not any(found[0].isalpha() for found in _LETTER.finditer(text)):
         return None
     raw = np.frombuffer(f" {_NO_LETTERS.sub(' ', text.lower())} ".encode("utf-8", "surrogatepass"), np.uint8)
     counts = np.zeros(BUCKETS, np.float32)
@@ -99,7 +100,7 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> Centroids:
     ignored.  Documents are chosen by a hash of their ids, and only fixed-size
     trigram counts reach the driver.
     """
-    known = docs.where("lang is not null")
+    known = docs.select("doc_id", "text", "lang").where("lang is not null")
     totals = known.groupBy("lang").agg(F.count("*").alias("n"))
     n_languages = max(1, min(sample, totals.count()))
     rate = F.least(F.lit(1.0), sample / (n_languages * F.col("n")))
@@ -119,15 +120,11 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> Centroids:
 def identify(docs: DataFrame, model: Centroids, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, predicted language, cosine score and rejection mark of every document."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = pd.DataFrame([model.nearest(t) for t in batch["text"]], columns=["lang_pred", "score", "rejected"])
-            out.insert(0, "id", batch["id"])
-            yield out
+    @F.pandas_udf("lang_pred string, score double, rejected boolean")
+    def nearest(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([model.nearest(text) for text in texts], columns=["lang_pred", "score", "rejected"])
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(run, f"id {id_type}, lang_pred string, score double, rejected boolean")
-    return found.withColumnRenamed("id", id_col)
+    return docs.select(F.col(id_col), nearest(F.col(text_col)).alias("found")).select(id_col, "found.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

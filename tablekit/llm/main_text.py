@@ -43,10 +43,15 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split()
 )
+#: First or last parts of class names that tell how a page is laid out, not what an element holds: ``has-sidebar``, ``menu-open``.
+STATES = frozenset("has with no without is not hide show active closed collapsed disabled enabled free hidden off on open ready visible".split())
+#: Marks of reader comments, which may be ``article`` elements themselves.
+COMMENTS = frozenset("comment comments disqus replies reply".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset(("article", "main"))
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: A comment, a declaration or a tag.  What the page leaves open runs to its end, so each character is read once.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)""", re.S)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
 _ELSEWHERE = re.compile(r"""\bhref\s*=\s*["']?\s*[^"'\s#>]""", re.I)
@@ -58,9 +63,14 @@ Line = tuple[str, int, int]
 def _is_noise(name: str, attributes: str, in_article: bool) -> bool:
     if name in DROPPED or name == "header" and not in_article:
         return True
-    if not attributes or name in CONTENT or name in ("html", "body"):
+    if not attributes or name in ("html", "body", "main"):
         return False
-    return any(not NOISE.isdisjoint(_WORD.findall(m.lower())) for m in _MARKS.findall(attributes))
+    noise = COMMENTS if name == "article" else NOISE
+    for marks in _MARKS.findall(attributes):
+        for parts in map(_WORD.findall, marks.lower().split()):
+            if parts and parts[0] not in STATES and parts[-1] not in STATES and not noise.isdisjoint(parts):
+                return True
+    return False
 
 
 def lines_of(page: str) -> list[Line]:
@@ -91,7 +101,8 @@ def lines_of(page: str) -> list[Line]:
         if not tag[2]:
             continue
         closing, name = bool(tag[1]), tag[2].lower()
-        if name in CONTENT and not closing:
+        comment = name == "article" and not closing and _is_noise(name, tag[3], article > 0)
+        if name in CONTENT and not closing and not comment and "article" not in dropped:
             dropped.clear()  # an unclosed menu ends where the article begins
         if not closing and name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
@@ -101,7 +112,7 @@ def lines_of(page: str) -> list[Line]:
             if closing and name in dropped:
                 while dropped.pop() != name:
                     pass
-            elif not closing and name not in VOID and name == dropped[0]:
+            elif not closing and name not in VOID and (comment or name == dropped[0]):
                 dropped.append(name)
             continue
         if name in INLINE and (closing or not _is_noise(name, tag[3], article > 0)):
@@ -114,7 +125,9 @@ def lines_of(page: str) -> list[Line]:
         end_line()
         linked = around = linked and (around or not closing)  # an unclosed link ends with the element that holds it
         links = int(linked)
-        if name in CONTENT:
+        if comment:
+            dropped.append(name)
+        elif name in CONTENT:
             depth += -1 if closing else 1
             if not closing and depth == 1:
                 articles += 1
@@ -171,12 +184,12 @@ def main_text(page: str | None) -> str:
 def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``page_id``, ``url``, the main ``text`` and its length in characters; a null page counts as empty."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [main_text(page) for page in batch["html"]]
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts]})
+    @F.pandas_udf("string")
+    def text_of(htmls: pd.Series) -> pd.Series:
+        return pd.Series([main_text(page) for page in htmls], dtype=object)
 
-    return pages.select("page_id", "url", F.col(html_col).alias("html")).mapInPandas(run, "page_id long, url string, text string, n_chars long")
+    found = pages.select("page_id", "url", text_of(F.col(html_col)).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -164,10 +164,11 @@ def pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
                     start, end, piece = end, end + capacity, piece + 1
             yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32", "part", "nth"])
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        run, f"id {id_type}, piece int, start long, length long, ids_crc32 long, part int, nth long"
+    # Ids travel as text, because pandas turns whole numbers beside nulls into floats, which round large ids.
+    found = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).mapInPandas(
+        run, "id string, piece int, start long, length long, ids_crc32 long, part int, nth long"
     )
+    return found.withColumn("id", F.col("id").cast(docs.schema[id_col].dataType))
 
 
 def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY) -> DataFrame:

@@ -155,13 +155,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words and removed words of every document, with a digest of the words that stay."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["covered_spans"]):
-                n, kept = kept_words(text, spans)
-                rows.append((doc_id, n, n - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_sha256"])
+    @F.pandas_udf("n_words long, n_removed long, kept_sha256 string")
+    def summary(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = [(n, n - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()) for n, kept in map(kept_words, texts, spans)]
+        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256"])
 
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return with_spans(docs).mapInPandas(run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    return with_spans(docs).select("doc_id", summary("text", "covered_spans").alias("found")).select("doc_id", "found.*")

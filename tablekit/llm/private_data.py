@@ -124,15 +124,15 @@ def disclosing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     then joined exactly.  Documents without an id share one row.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = docs.schema[id_col].dataType.simpleString()
+    # Ids travel as text, because pandas turns whole numbers beside nulls into floats, which round large ids.
+    texts = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
 
     def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(i, *row) for i, text in zip(batch["id"], batch["text"]) if (spans := personal_data(text)) for row in _nearby(text, spans)]
             yield pd.DataFrame(rows, columns=["id", "entity", "term", "around"])
 
-    beside = materialize(texts.mapInPandas(near, f"id {id_type}, entity string, term string, around long"), "beside")
+    beside = materialize(texts.mapInPandas(near, "id string, entity string, term string, around long"), "beside")
     pairs = beside.groupBy("entity", "term", "around").agg(F.count("*").alias("n")).groupBy("entity", "term").agg(F.count("*").alias("n_around"), F.sum("n").alias("n_both")).where(F.col("n_around") >= SUPPORT)
     pairs = materialize(pairs, "pairs")
 
@@ -159,9 +159,8 @@ def disclosing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             rows = [(i, term) for i, text in zip(batch["id"], batch["text"]) for term in _likely_terms(text, protected.value)] if protected.value.any() else []
             yield pd.DataFrame(rows, columns=["id", "term"])
 
-    # As text, because pandas turns whole numbers beside nulls into floats, which round large ids.
-    held = texts.select(F.col("id").cast("string"), "text").mapInPandas(holding, "id string, term string").join(telling, "term")
-    return held.groupBy(F.col("id").cast(id_type).alias("id")).agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    held = texts.mapInPandas(holding, "id string, term string").join(telling, "term")
+    return held.groupBy(F.col("id").cast(docs.schema[id_col].dataType).alias("id")).agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def all_spans(text: str | None, terms) -> list[Span]:
@@ -214,15 +213,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def written(spans: list[Span]) -> str:
         return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, terms in zip(batch["doc_id"], batch["text"], batch["disclosing"]):
-                spans = all_spans(text, terms)
-                base = [s for s in spans if s[0] in KINDS]
-                counts = [sum(s[0] == kind for s in base) for kind in KINDS]
-                rows.append((doc_id, *counts, hashlib.sha256(written(base).encode()).hexdigest(), written(spans)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"])
+    @F.pandas_udf("n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
+    def summary(texts: pd.Series, terms: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, protected in zip(texts, terms):
+            spans = all_spans(text, protected)
+            base = [s for s in spans if s[0] in KINDS]
+            rows.append((*(sum(s[0] == kind for s in base) for kind in KINDS), hashlib.sha256(written(base).encode()).hexdigest(), written(spans)))
+        return pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"])
 
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return with_terms(docs).mapInPandas(run, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
+    return with_terms(docs).select("doc_id", summary("text", "disclosing").alias("found")).select("doc_id", "found.*")

@@ -98,7 +98,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
             yield pd.DataFrame(rows, columns=["doc_id", "label", "buckets", "shares"])
 
     rows = (
-        docs.join(sample, docs["doc_id"] == F.col("chosen_id")).select(docs["doc_id"], docs["text"], "label")
+        docs.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("chosen_id")).select("doc_id", "text", "label")
         .mapInPandas(shares, "doc_id long, label int, buckets binary, shares binary")
         .toPandas()
         .sort_values(["doc_id", "label"])

@@ -15,7 +15,7 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pandas as pd
 import tiktoken
@@ -94,24 +94,16 @@ def round_trips(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_co
     by spaces and of the decoded bytes.  A null text counts as empty.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = codec(rank_file)
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                ids = bpe.encode(text or "")
-                named = " ".join(map(bpe.text_of.__getitem__, ids)).encode()
-                rows.append((len(ids), hashlib.sha256(named).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()))
-            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            out.insert(0, "id", batch["id"])
-            yield out
-
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .mapInPandas(run, f"id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string")
-        .withColumnRenamed("id", id_col)
-    )
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        bpe, rows = codec(rank_file), []
+        for text in texts:
+            ids = bpe.encode(text or "")
+            named = " ".join(map(bpe.text_of.__getitem__, ids)).encode()
+            rows.append((len(ids), hashlib.sha256(named).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(F.col(id_col), encode(F.col(text_col)).alias("found")).select(id_col, "found.*")
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -51,15 +52,25 @@ def by_id(df) -> dict:
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_edited_fingerprints(spark, folder, texts):
-    found = by_id(fingerprints.edited_fingerprints(spark, folder))
-    assert len(found) == len(texts)
-    for i, text in enumerate(texts):
-        text, after = text or "", texts[(i + 1) % len(texts)] or ""
-        half = len(text) // 2
-        edited = text[: len(text) - half] + after[:half]
-        assert found[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
-    assert found[5]["fingerprint"] == found[6]["fingerprint"] and found[5]["near_next"] == 1
+def test_fingerprints_of_several_columns(spark, texts):
+    rows = [(i, text, text, texts[i - 1]) for i, text in enumerate(texts)]
+    found = fingerprints.compared_fingerprints(spark.createDataFrame(rows, "doc_id long, text string, same string, before string"), "text", ["same", "before"])
+    for r in found.collect():
+        codes, before = map(fingerprints.bin_codes, (r["text"], r["before"]))
+        assert r["fingerprint"] == r["same_fingerprint"] == fingerprints.packed(codes) and r["same_likeness"] == 1
+        assert r["before_fingerprint"] == fingerprints.packed(before) and r["before_likeness"] == fingerprints.likeness(codes, before)
+
+
+def test_large_ids_beside_missing_ones(spark, tmp_path):
+    rows = [(2**60 + 1, "some words of a text", "en", 1, 0.5), (None, "more words", "de", 0, 0.5), (2**60 + 1, "the id comes again", None, 1, 0.5), (7, None, "en", 0, 0.5)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, label int, rate double").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(7, 1, 0), (2**60 + 1, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(r[0], "u", r[1]) for r in rows], "page_id long, url string, html string").coalesce(1).write.parquet(f"{tmp_path}/pages.parquet")
+    for report in (
+        main_text.page_texts, simhash.simhash_groups, quality_model.document_quality, rule_ledger.document_rules, passages.repeated_passages,
+        tokens.encoded_documents, language_id.document_languages, packing.packed_documents, private_data.personal_data_spans,
+    ):
+        assert Counter(r[0] for r in report(spark, str(tmp_path)).collect()) == Counter(r[0] for r in rows), report.__name__
 
 
 def test_likeness_estimates_jaccard_similarity():
@@ -176,7 +187,7 @@ def test_languages(spark, folder, texts):
     mixed = lambda k: " ".join(rng.choice(kinds[k].split()) for _ in range(30))
     names = ["a", "b"] * 20
     model = language_id.fit_centroids(np.array([language_id.trigram_counts(mixed(k)) for k in names]), names)
-    assert [model.nearest(mixed(k))[0] for k in "abab"] == list("abab") and model.nearest("12 !")[0] == "und"
+    assert [model.nearest(mixed(k))[0] for k in "abab"] == list("abab") and {model.nearest(t)[0] for t in ("12 !", "½ ² Ⅷ", "", None)} == {"und"}
 
 
 def test_rare_languages_are_learned_from_all_their_texts(spark, monkeypatch):
@@ -212,6 +223,29 @@ def test_main_text(spark, folder):
     assert main_text.main_text(page) == "Title\n" + " ".join(["Long text."] * 20) + "\nShort."
 
 
+@pytest.mark.parametrize("mark", ["layout has-sidebar", "with-sidebar", "no-comments", "menu-open", "ad-free", "social-ready"])
+def test_wrappers_named_after_what_they_surround_stay(mark):
+    # Invented pages.
+    text = "A sentence of the article. " * 12
+    for page in (f"<div class='{mark}'><p>{text}</p></div>", f"<article><div class='{mark}'><p>{text}</p></div></article>"):
+        assert main_text.main_text(page + "<div class='page-sidebar'><p>Elsewhere</p></div>") == text.strip()
+
+
+def test_comments_in_article_elements_are_dropped():
+    # Invented reader comments.
+    text, said = "A sentence of the article. " * 12, "A reader says so. " * 60
+    comment = f"<article class='comment first'><p>{said}</p><article><p>{said}</p></article></article>"
+    assert main_text.main_text(f"<article><p>{text}</p>{comment}<p>The end.</p></article>") == f"{text.strip()}\nThe end."
+    assert main_text.main_text(f"<article><p>{text}</p></article><section class=comments>{comment}</section>") == text.strip()
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a '", '<a "x" \'', "<div>", "<p class=", "<!-", "</a ", "<script>", "&lt", "<b>x"])
+def test_a_megabyte_of_open_tags(piece):
+    start = time.process_time()
+    main_text.main_text("<p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 10
+
+
 def test_main_text_keeps_all_sections():
     # Invented pages without an article element.
     first, second, last = ("One more sentence. " * n for n in (16, 21, 12))
@@ -259,7 +293,7 @@ def test_empty_table(spark, docs, folder, tmp_path):
     docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     spark.read.parquet(f"{folder}/labels.parquet").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
     for report in (
-        fingerprints.edited_fingerprints, simhash.simhash_groups, quality_model.document_quality, rule_ledger.document_rules, passages.repeated_passages,
+        simhash.simhash_groups, quality_model.document_quality, rule_ledger.document_rules, passages.repeated_passages,
         tokens.encoded_documents, language_id.document_languages, packing.packed_documents, private_data.personal_data_spans,
     ):
         assert report(spark, str(tmp_path)).count() == 0
