@@ -11,8 +11,10 @@ so ten folds cost one pass instead of ten fits.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,53 +25,27 @@ from tablekit.session import materialize
 
 # -- Student's t tail probability --------------------------------------------
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction for the regularised incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(200)
 
 
 def t_two_sided_p(t: float, dof: float) -> float:
-    """Two-sided p-value of Student's t statistic with ``dof`` degrees of freedom."""
+    """Two-sided p-value of Student's t statistic with ``dof`` degrees of freedom.
+
+    With ``t = sqrt(dof) tan(angle)`` the density becomes a power of the cosine, which is
+    integrated from the statistic's angle to where it has fallen below ``exp(-45)`` of
+    its first value.
+    """
     if t is None or math.isnan(t) or dof <= 0:
         return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return incomplete_beta(dof / 2.0, 0.5, dof / (dof + t * t))
+    slope, power = abs(t) / math.sqrt(dof), dof - 1
+    start = math.atan(slope)
+    width = math.atan2(1, slope)  # up to a right angle
+    if power > 0:
+        fall = 90 / power
+        width = min(width, fall / (slope + math.sqrt(slope * slope + fall)))
+    angles = start + width * (_NODES + 1) / 2
+    scale = math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2) - math.log(math.pi) / 2
+    return float(min(1.0, width * (_WEIGHTS @ np.exp(scale + power * np.log(np.cos(angles))))))
 
 
 # -- design and sufficient statistics ----------------------------------------
@@ -127,16 +103,15 @@ def sufficient_stats(df: DataFrame, d: Design, label: str, group: str | None = N
     return out
 
 
-def solve(xtx: np.ndarray, xty: np.ndarray, d: Design | None = None, n: float | None = None) -> np.ndarray:
-    """Least-squares coefficients; regressors that are always zero get coefficient 0.
+def usable_regressors(xtx: np.ndarray, d: Design | None = None, n: float | None = None) -> list[int]:
+    """Regressors that get a coefficient; those that are always zero do not.
 
     With the design ``d`` and row count ``n``, a factor whose baseline level
     is absent is re-based on its smallest present level (whose indicator is
     then dropped), so the fit stays unique and rows of absent levels are
     predicted at the baseline.
     """
-    p = len(xty)
-    active = [i for i in range(p) if xtx[i, i] > 0]
+    active = [i for i in range(len(xtx)) if xtx[i, i] > 0]
     if d is not None and n is not None:
         by_factor: dict[str, list[int]] = {}
         for i, (term, level) in enumerate(d.terms):
@@ -147,7 +122,13 @@ def solve(xtx: np.ndarray, xty: np.ndarray, d: Design | None = None, n: float |
             present = [i for i in cols if xtx[i, i] > 0]
             if baseline_rows <= 0 and present:
                 active.remove(present[0])
-    beta = np.zeros(p)
+    return active
+
+
+def solve(xtx: np.ndarray, xty: np.ndarray, active: Sequence[int] | None = None) -> np.ndarray:
+    """Least-squares coefficients of the ``active`` regressors (without it: of all usable ones); the others get 0."""
+    active = usable_regressors(xtx) if active is None else active
+    beta = np.zeros(len(xty))
     sub = xtx[np.ix_(active, active)]
     try:
         beta[active] = np.linalg.solve(sub, xty[active])
@@ -156,6 +137,21 @@ def solve(xtx: np.ndarray, xty: np.ndarray, d: Design | None = None, n: float |
     return beta
 
 
+def undetermined_directions(xtx: np.ndarray, active: Sequence[int]) -> list[np.ndarray]:
+    """Changes of the ``active`` coefficients that leave every fitted value as it is.
+
+    A row's prediction is unique if its regressors are orthogonal to all of them.
+    """
+    size = np.sqrt(np.diag(xtx)[active])
+    values, vectors = np.linalg.eigh(xtx[np.ix_(active, active)] / np.outer(size, size))
+    out = []
+    for k in np.flatnonzero(values < 1e-11):
+        direction = np.zeros(len(xtx))
+        direction[active] = vectors[:, k] / size
+        out.append(direction / np.abs(direction).max())
+    return out
+
+
 def linear_predictor(d: Design, beta: Sequence[float]) -> Column:
     """The fitted value as a column expression with literal coefficients."""
     expr = None
@@ -265,7 +261,8 @@ def cross_validate_ols(
     statistics come from one aggregation; each fold's training statistics are
     the total minus the fold.  Factor levels are those present in the
     training set, the smallest being its baseline; rows of a level absent
-    from the training set are predicted at that baseline.
+    from the training set are predicted at that baseline.  The prediction is
+    null where the training set allows several.
     """
     spark = df.sparkSession
     levels = {f: factor_levels(df, f) for f in factors}
@@ -277,25 +274,34 @@ def cross_validate_ols(
     total_n = sum(s[4] for s in stats.values())
     rows = []
     for fold, (xtx, xty, _syy, _sy, n) in stats.items():
-        beta = solve(total_xtx - xtx, total_xty - xty, d, total_n - n)
-        rows.append((int(fold), [float(b) for b in beta]))
-    coefs = spark.createDataFrame(rows, "fold int, beta array<double>")
-    pred = None
-    for i, c in enumerate(d.columns):
-        term = c * F.col("beta")[i]
-        pred = term if pred is None else pred + term
-    return folded.join(F.broadcast(coefs), "fold").withColumn("cv_prediction", pred).drop("beta")
-
-
-def fold_metrics(pred: DataFrame, label: str, prediction: str, fold: str = "fold") -> DataFrame:
-    """RMSE, MAE and squared correlation per fold, plus an ``all`` row over every held-out prediction."""
+        train = total_xtx - xtx
+        active = usable_regressors(train, d, total_n - n)
+        beta = solve(train, total_xty - xty, active)
+        loose = [v.tolist() for v in undetermined_directions(train, active)] if total_n > n else None
+        rows.append((int(fold), beta.tolist(), loose))
+    coefs = spark.createDataFrame(rows, "fold int, beta array<double>, loose array<array<double>>")
+    regressors = F.array(*d.columns)
+    product = "aggregate(zip_with(__x, {}, (a, b) -> a * b), 0D, (s, v) -> s + v)"
+    unique = F.expr(f"not exists(loose, d -> abs({product.format('d')}) > 1e-7)")
+    found = folded.join(F.broadcast(coefs), "fold").withColumn("__x", regressors)
+    return found.withColumn("cv_prediction", F.when(unique, F.expr(product.format("beta")))).drop("beta", "loose", "__x")
+
+
+def error_metrics(label: str, prediction: str) -> list[Column]:
+    """RMSE, MAE, squared correlation (null if either side is constant) and number of predictions that are not null."""
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
-    aggs = [
+    known = F.when(p.isNotNull(), y)
+    return [
         F.sqrt(F.avg(F.pow(y - p, 2))).alias("rmse"),
         F.avg(F.abs(y - p)).alias("mae"),
-        F.pow(F.corr(y, p), 2).alias("r_squared"),
-        F.count(F.lit(1)).alias("n"),
+        F.try_divide(F.pow(F.covar_pop(y, p), 2), F.var_pop(known) * F.var_pop(p)).alias("r_squared"),
+        F.count(p).alias("n"),
     ]
+
+
+def fold_metrics(pred: DataFrame, label: str, prediction: str, fold: str = "fold") -> DataFrame:
+    """RMSE, MAE and squared correlation per fold, plus an ``all`` row over every held-out prediction."""
+    aggs = error_metrics(label, prediction)
     per_fold = pred.groupBy(F.col(fold).cast("string").alias("fold")).agg(*aggs)
     overall = pred.agg(*aggs).select(F.lit("all").alias("fold"), "*")
     return per_fold.unionByName(overall)
@@ -398,3 +404,111 @@ def cross_validate(
     """Held-out least-squares predictions and their per-fold and overall RMSE, MAE and R squared."""
     pred = cross_validate_ols(df, id_col, label, numeric, categorical, folds)
     return pred, fold_metrics(pred, label, "cv_prediction")
+
+
+# -- many factor levels ----------------------------------------------------------
+
+def regressor_entries(means: dict[str, float], factors: Sequence[str]) -> Column:
+    """A row's regressors that are not zero, as ``key`` and ``value``: the intercept, centred numbers, factor levels."""
+    entries = [F.struct(F.lit("").alias("key"), F.lit(1.0).alias("value"))]
+    entries += [F.struct(F.lit(name).alias("key"), (F.col(name) - mean).cast("double").alias("value")) for name, mean in means.items()]
+    entries += [F.struct(F.concat(F.lit(f"{name}="), F.col(name).cast("string")).alias("key"), F.lit(1.0).alias("value")) for name in factors]
+    return F.array(*entries)
+
+
+def fit_levels(df: DataFrame, label: str, entries: str) -> DataFrame:
+    """Least squares on rows of :func:`regressor_entries`: the effect ``beta`` of every ``key``.
+
+    Only products of regressors that meet in a row are summed, so factors may have many
+    levels.  The driver receives one sum per such pair, never rows.  Where the effects
+    are not unique, the smallest ones are taken; fitted values are unique all the same.
+    """
+    pairs = df.select(F.explode(entries).alias("a"), entries).select("a", F.explode(entries).alias("b"))
+    sums = pairs.groupBy(F.col("a.key").alias("a"), F.col("b.key").alias("b")).agg(F.sum(F.col("a.value") * F.col("b.value")).alias("s")).collect()
+    target = {r["key"]: r["s"] for r in df.select(F.col(label).alias("y"), F.inline(entries)).groupBy("key").agg(F.sum(F.col("y") * F.col("value")).alias("s")).collect()}
+    keys = sorted(target)
+    at = {key: i for i, key in enumerate(keys)}
+    xtx = np.zeros((len(keys), len(keys)))
+    for r in sums:
+        xtx[at[r["a"]], at[r["b"]]] = r["s"]
+    size = np.sqrt(np.maximum(np.diag(xtx), 1e-300))
+    beta = np.linalg.lstsq(xtx / np.outer(size, size), np.array([target[key] for key in keys]) / size, rcond=1e-11)[0] / size if keys else []
+    return df.sparkSession.createDataFrame([(key, float(b)) for key, b in zip(keys, beta)], "key string, beta double")
+
+
+def fitted_sums(df: DataFrame, by: Sequence[str], entries: str, effects: DataFrame) -> DataFrame:
+    """Fitted values summed over the rows of each group ``by``; levels without an effect add nothing."""
+    sums = df.select(*by, F.inline(entries)).groupBy(*by, "key").agg(F.sum("value").alias("x"))
+    return sums.join(effects, "key", "left").groupBy(*by).agg(F.sum(F.col("x") * F.coalesce("beta", F.lit(0.0))).alias("fitted"))
+
+
+# -- choice among unlike models --------------------------------------------------
+
+#: Learns from the first table and returns the id and ``prediction`` of every row of the second.
+Model = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def mean_model(id_col: str, label: str) -> Model:
+    """Predicts the mean of the known labels."""
+
+    def predict_mean(known: DataFrame, rows: DataFrame) -> DataFrame:
+        return rows.select(id_col, F.lit(known.agg(F.avg(label)).first()[0]).cast("double").alias("prediction"))
+
+    return predict_mean
+
+
+def levels_model(id_col: str, label: str, numeric: Sequence[str], factors: Sequence[str]) -> Model:
+    """Least squares; a level that was never seen has no effect of its own."""
+
+    def predict_levels(known: DataFrame, rows: DataFrame) -> DataFrame:
+        means = known.agg(*(F.avg(name).alias(name) for name in numeric)).first().asDict()
+        entries = regressor_entries(means, factors).alias("x")
+        effects = fit_levels(known.select(label, entries), label, "x")
+        return fitted_sums(rows.select(id_col, entries), [id_col], "x", effects).withColumnRenamed("fitted", "prediction")
+
+    return predict_levels
+
+
+def forest_model(id_col: str, label: str, numeric: Sequence[str], factors: Sequence[str], trees: int = 30, depth: int = 6, seed: int = 42) -> Model:
+    """A seeded random forest; all levels that were never seen count as one more."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    def predict_forest(known: DataFrame, rows: DataFrame) -> DataFrame:
+        codes = [f"{name}__code" for name in factors]
+        most = max(known.agg(*(F.count_distinct(name) for name in factors)).first()) if factors else 0
+        stages = [
+            StringIndexer(inputCols=list(factors), outputCols=codes, stringOrderType="alphabetAsc", handleInvalid="keep"),
+            VectorAssembler(inputCols=[*numeric, *codes], outputCol="__features"),
+            RandomForestRegressor(featuresCol="__features", labelCol=label, seed=seed, numTrees=trees, maxDepth=depth, maxBins=max(32, most + 1)),
+        ]
+        return Pipeline(stages=stages).fit(known).transform(rows).select(id_col, "prediction")
+
+    return predict_forest
+
+
+def compare_models(df: DataFrame, id_col: str, label: str, fold: str, models: Mapping[str, Model], at_once: int = 4) -> tuple[DataFrame, DataFrame, str]:
+    """Cross-validate unlike models on the same folds and choose the one with the lowest held-out RMSE.
+
+    Returns the held-out predictions (``id_col``, ``model``, ``prediction``), a report of
+    each model's errors with the chosen one marked, and its name.  A row without other
+    folds to learn from has no prediction; without any prediction the first model is
+    chosen.  A few fits run at a time, so that their small jobs share the cores.
+    """
+    spark = df.sparkSession
+    folds = [row[0] for row in df.select(fold).distinct().orderBy(fold).collect()]
+
+    def held_out(name: str, k: int) -> DataFrame:
+        found = models[name](df.where(F.col(fold) != k), df.where(F.col(fold) == k))
+        return materialize(found.select(id_col, F.lit(name).alias("model"), "prediction"), "held-out")
+
+    with ThreadPoolExecutor(at_once) as pool:
+        parts = list(pool.map(lambda pair: held_out(*pair), [(name, k) for name in models for k in folds])) if len(folds) > 1 else []
+    empty = spark.createDataFrame([], df.select(id_col, F.lit("").alias("model"), F.lit(0.0).alias("prediction")).schema)
+    held = reduce(DataFrame.unionByName, parts, empty)
+    errors = {r["model"]: r for r in held.join(df.select(id_col, label), id_col).groupBy("model").agg(*error_metrics(label, "prediction")).collect()}
+    order = list(models)
+    best = min(order, key=lambda name: (errors[name]["rmse"] if name in errors else math.inf, order.index(name)))
+    rows = [(name, *(errors[name][c] if name in errors else None for c in ("rmse", "mae", "r_squared")), name == best) for name in order]
+    return held, spark.createDataFrame(rows, "model string, rmse double, mae double, r_squared double, chosen boolean"), best

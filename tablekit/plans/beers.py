@@ -17,13 +17,18 @@ from tablekit.functions.scalars import decimal_or_null
 from tablekit.operators.distributions import box_stats, smooth
 from tablekit.operators.regress import (
     coefficient_table,
+    compare_models,
     cross_validate_ols,
     fit_ols,
     fold_metrics,
+    forest_model,
+    levels_model,
+    mean_model,
     predict,
     random_forest,
 )
-from tablekit.operators.windows import filter_group_size, group_argmax
+from tablekit.operators.windows import filter_group_size, group_argmax, with_sorted_position
+from tablekit.session import materialize
 from tablekit.sources.drops import latest_records, load_drops, parse_csv_drops
 from tablekit.sources.files import csv_to_jsonl, table, write_lines
 
@@ -243,6 +248,39 @@ def abv_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     return pred.select("id", "abv", "prediction")
 
 
+def _ibu_models(spark: SparkSession, folder: str, folds: int = 10):
+    """Beers with style, strength and can size, their held-out bitterness, the models' errors, and the chosen model."""
+    rows = parsed_beers(spark, folder).select("id", "style", "abv", "ounces", "ibu").where("style is not null and abv is not null and ounces is not null")
+    rows = materialize(rows, "beers")
+    known = with_sorted_position(rows.where("ibu is not null"), ["id"]).withColumn("fold", F.col("position") % folds)
+    shape = ("id", "ibu", ["abv"], ["style", "ounces"])
+    models = {"mean": mean_model("id", "ibu"), "least squares": levels_model(*shape), "random forest": forest_model(*shape)}
+    held, report, best = compare_models(known, "id", "ibu", "fold", models)
+    return rows, held.where(F.col("model") == best), report, models[best]
+
+
+def beer_ibu_imputed(spark: SparkSession, folder: str) -> DataFrame:
+    """Bitterness of every beer with a style, strength and can size, missing values estimated from these.
+
+    The mean, least squares and a random forest compete in ten-fold cross-validation;
+    ``held_out`` is what the best one predicts for a known beer from the other folds.
+    """
+    rows, held, _report, model = _ibu_models(spark, folder)
+    known = rows.where("ibu is not null")
+    missing = rows.where("ibu is null")
+    if known.isEmpty() or missing.isEmpty():
+        guesses = missing.select("id", F.lit(None).cast("double").alias("guess"))
+    else:
+        guesses = model(known, missing).withColumnRenamed("prediction", "guess")
+    found = rows.join(held.select("id", F.col("prediction").alias("held_out")), "id", "left").join(guesses, "id", "left")
+    return found.select("id", "ibu", "held_out", F.coalesce("ibu", "guess").alias("ibu_filled"))
+
+
+def beer_ibu_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out RMSE, MAE and squared correlation of each model of bitterness, the chosen one marked."""
+    return _ibu_models(spark, folder)[2]
+
+
 # -- conversion and listings ---------------------------------------------------
 
 def beer_clean_convert(spark: SparkSession, folder: str) -> DataFrame:

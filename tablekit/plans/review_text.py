@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablekit.operators.text import class_scores, distinctive_words, frequent_words, most_used_word, ngram_count, word_count
 from tablekit.plans.businesses import reviews, unique_reviews
-from tablekit.session import materialize
+from tablekit.session import materialize, spread
 from tablekit.sources.files import write_lines
 
 
@@ -26,7 +26,7 @@ def review_texts(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     revs = reviews(spark, folder).select("review_id", "text", *cols)
     copies = revs.groupBy("review_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     surplus = revs.join(materialize(copies, "repeated-reviews"), "review_id").distinct()
-    each = revs.withColumn("times", F.lit(1).cast("long")).drop("review_id")
+    each = spread(revs.withColumn("times", F.lit(1).cast("long")).drop("review_id"))
     return each.unionByName(surplus.select("text", *cols, (1 - F.col("copies")).alias("times"))).where(F.col("text").isNotNull())
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablekit.operators.aggregate import describe, describe_levels
+from tablekit.operators.regress import fit_levels, fitted_sums, regressor_entries
 from tablekit.operators.windows import filter_group_size
 from tablekit.sources.files import table
 
@@ -130,3 +131,18 @@ SELECT VClass, make, avg(comb08) AS avg_combined_mpg,
        (row_number() OVER (PARTITION BY VClass ORDER BY avg(comb08) DESC, make))::INT AS rank
 FROM k GROUP BY VClass, make
 """
+
+
+def make_mpg_advantage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each make's mean economy beside what class, engine, transmission and year lead one to expect, best first.
+
+    The expectation is a least-squares fit without the make, in which year and
+    displacement are numbers and every class, cylinder count and transmission has its
+    own effect.
+    """
+    rows = complete_vehicles(spark, folder)
+    means = rows.agg(F.avg("year").alias("year"), F.avg("displ").alias("displ")).first().asDict()
+    prepared = rows.select("make", "comb08", regressor_entries({k: v or 0.0 for k, v in means.items()}, ["VClass", "cylinders", "trany"]).alias("x"))
+    expected = fitted_sums(prepared, ["make"], "x", fit_levels(prepared, "comb08", "x"))
+    found = prepared.groupBy("make").agg(F.count(F.lit(1)).alias("n"), F.avg("comb08").alias("mean_mpg")).join(expected, "make")
+    return found.select("make", "n", "mean_mpg", (F.col("fitted") / F.col("n")).alias("mean_expected")).orderBy((F.col("mean_mpg") - F.col("mean_expected")).desc(), "make")
