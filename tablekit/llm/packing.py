@@ -4,10 +4,10 @@ Documents are encoded and cut into pieces of at most ``CAPACITY`` tokens.  A
 configuration says how many pieces of each length fill one sequence.  Only the
 histogram of lengths is needed to choose how often to use each configuration:
 multiplicative weights price the lengths, a knapsack over the prices finds the
-best configuration, and weights of lengths it serves fall.  The configurations
-are then applied in whole numbers until no piece is left.  As the histogram has
-at most ``CAPACITY`` entries, this plan is small for any corpus; every piece
-finds its place from its rank among pieces of its length.
+best configuration, and weights of lengths it serves fall.  The solution is
+rounded down to whole sequences, and the few pieces left over go where they fit
+best.  As the histogram has at most ``CAPACITY`` entries, this plan is small for
+any corpus; every piece finds its place from its rank among pieces of its length.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +32,8 @@ from tablekit.session import materialize
 CAPACITY, END = 2048, 0
 #: Rounds of multiplicative weights, configurations found in each, and the step of the weights.
 ROUNDS, PROBES, STEP = 40, 64, 0.1
-#: How far below the best value a configuration may lie and still be used before prices are looked at anew.
-SLACK = 0.001
+#: Shares of the program's solution that are rounded down and used before the rest is placed.
+SHARES = (0.95, 0.8, 0.5, 0.0)
 
 
 def best_values(values: np.ndarray) -> np.ndarray:
@@ -61,67 +62,100 @@ def configuration(values: np.ndarray, best: np.ndarray, first: int) -> np.ndarra
     return chosen
 
 
-def prices(counts: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
-    """Value of a piece of each length by multiplicative weights.
+def solution(counts: np.ndarray, rounds: int = ROUNDS) -> list[tuple[np.ndarray, float]]:
+    """Configurations, and how often to use each, that together serve the histogram in its proportions.
 
     Each round finds the best configurations around lengths spread over the
-    histogram.  Lengths that these serve less than their share become dearer.
+    histogram.  Lengths that these serve less than their share become dearer.  The
+    average of all rounds solves the program, more closely the more there are.
     """
     capacity = len(counts) - 1
     size = np.arange(capacity + 1) / capacity
-    weights, total = np.ones(capacity + 1), np.zeros(capacity + 1)
+    weights, found = np.ones(capacity + 1), Counter()
     share, reached = counts / max(1, counts.sum()), np.cumsum(counts) / max(1, counts.sum())
     for turn in range(rounds):
         value = np.where(counts > 0, size * weights, 0).astype(np.float32)
         best, served = best_values(value), np.zeros(capacity + 1)
         for at in (np.arange(PROBES) + (turn + 0.5) / rounds) / PROBES:
-            served += configuration(value, best, int(np.searchsorted(reached, at)))
+            chosen = configuration(value, best, int(np.searchsorted(reached, at)))
+            found[chosen.tobytes()] += 1
+            served += chosen
         load = served / served.sum()
         weights *= np.exp(STEP * (share - load) / np.maximum(share, load).clip(1e-12))
         weights /= weights[counts > 0].mean()
-        total += weights
-    return np.where(counts > 0, size * total / rounds, 0).astype(np.float32)
+    chosen = [np.frombuffer(key, np.int64) for key in found]
+    scale = counts.sum() / sum(int(c.sum()) * n for c, n in zip(chosen, found.values()))
+    return sorted(((c, n * scale) for c, n in zip(chosen, found.values())), key=lambda pair: -pair[1])
+
+
+class Sequences:
+    """Places given out so far: rows of the plan, and open sequences by the room left in them."""
+
+    def __init__(self, counts: np.ndarray):
+        self.capacity = len(counts) - 1
+        self.left, self.used = counts.astype(np.int64).copy(), np.zeros(len(counts), np.int64)
+        self.rows, self.number = [], 0
+        self.open: dict[int, list[tuple[int, int]]] = {}  # room: first sequence and number of sequences
+
+    def put(self, length: int, per: int, sequence: int, times: int, room: int) -> None:
+        """Put ``per`` pieces of a length into each of ``times`` sequences that have ``room``."""
+        self.rows.append((length, int(self.used[length]), per, sequence, self.capacity - room))
+        self.used[length] += per * times
+        self.left[length] -= per * times
+
+    def use(self, chosen: np.ndarray, times: int) -> None:
+        """Fill new sequences with a configuration."""
+        room = self.capacity
+        for length in np.flatnonzero(chosen)[::-1].tolist():
+            self.put(length, int(chosen[length]), self.number, times, room)
+            room -= int(chosen[length]) * length
+        self.open.setdefault(room, []).append((self.number, times))
+        self.number += times
+
+    def best_fit(self) -> None:
+        """Put the remaining pieces, the longest first, where they leave least room."""
+        for length in np.flatnonzero(self.left)[::-1].tolist():
+            while self.left[length]:
+                room = min((room for room in self.open if room >= length), default=self.capacity)
+                per = min(room // length, int(self.left[length]))
+                wanted = int(self.left[length]) // per
+                if room in self.open:
+                    first, times = self.open[room].pop()
+                    if times > wanted:
+                        self.open[room].append((first + wanted, times - wanted))
+                    if not self.open[room]:
+                        del self.open[room]
+                    times = min(times, wanted)
+                else:
+                    first, times = self.number, wanted
+                    self.number += wanted
+                self.put(length, per, first, times, room)
+                self.open.setdefault(room - per * length, []).append((first, times))
 
 
 def plan(counts: np.ndarray) -> pd.DataFrame:
-    """Configurations in whole numbers: where the pieces of each length go.
+    """Where the pieces of each length go, in whole numbers.
+
+    The program's solution is rounded down to whole sequences, and what it leaves over is put
+    where it fits best.  Of several shares of the solution that are used before, the one that
+    needs fewest sequences counts; the last share is nothing, so the plan never needs
+    more than best-fit decreasing.
 
     A row places the pieces of ``length`` with ranks from ``first`` on, ``per``
     of them in each sequence from number ``sequence`` on, beginning at ``offset``.
     """
-    capacity = len(counts) - 1
-    sizes, left, used = np.arange(capacity + 1), counts.astype(np.int64).copy(), np.zeros(capacity + 1, np.int64)
-    dear = prices(counts) if left.any() else None
-    rows, sequence = [], 0
-    while left.any():
-        value = np.where(left > 0, dear, 0).astype(np.float32)
-        best, fresh = best_values(value), True
-        worth = value + best[::-1]
-        for first in sorted(np.flatnonzero(left).tolist(), key=lambda n: (-worth[n], -n)):
-            if not fresh and (not left[first] or worth[first] < best[-1] * (1 - SLACK)):
-                continue
-            chosen = configuration(value, best, first)
-            if (chosen > left).any():
-                if not fresh:
-                    continue
-                chosen = np.minimum(chosen, left)
-            room = capacity - int(chosen @ sizes)
-            while room > 0:
-                fitting = np.flatnonzero((left > chosen)[: room + 1])
-                if not len(fitting):
-                    break
-                chosen[fitting[-1]] += 1
-                room -= int(fitting[-1])
+    answer, best = solution(counts) if counts.any() else [], None
+    for share in SHARES:
+        tried = Sequences(counts)
+        for chosen, often in answer:
             lengths = np.flatnonzero(chosen)
-            times, offset, fresh = int((left[lengths] // chosen[lengths]).min()), 0, False
-            for length in lengths[::-1].tolist():
-                per = int(chosen[length])
-                rows.append((length, int(used[length]), per, sequence, offset))
-                used[length] += per * times
-                left[length] -= per * times
-                offset += per * length
-            sequence += times
-    table = pd.DataFrame(rows, columns=["length", "first", "per", "sequence", "offset"], dtype=np.int64)
+            times = min(int(often * share), int((tried.left[lengths] // chosen[lengths]).min()))
+            if times:
+                tried.use(chosen, times)
+        tried.best_fit()
+        if best is None or tried.number < best.number:
+            best = tried
+    table = pd.DataFrame(best.rows, columns=["length", "first", "per", "sequence", "offset"], dtype=np.int64)
     return table.sort_values(["length", "first"], ignore_index=True)
 
 

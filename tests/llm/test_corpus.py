@@ -5,10 +5,12 @@ import os
 import random
 import time
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
 import tiktoken
+from tokenizers import Tokenizer
 
 from tablekit.llm import fingerprints, language_id, main_text, packing, passages, private_data, quality_model, rule_ledger, simhash, tokens
 from tablekit.llm.components import component_roots
@@ -198,6 +200,50 @@ def test_rare_languages_are_learned_from_all_their_texts(spark, monkeypatch):
     assert used["rare"] == 15 and all(150 < used[lang] < 250 for lang in ("large", "middle"))
 
 
+def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        room = min((room for room in rooms if room >= length), default=None)
+        if room is None:
+            room = capacity
+        else:
+            rooms.remove(room)
+        rooms.append(room - length)
+    return len(rooms)
+
+
+def test_plans_place_every_piece_in_few_sequences():
+    rng = random.Random(8)
+    for top in (1, 3, 40, 64) * 4:
+        lengths = [rng.randrange(1, top + 1) for _ in range(rng.randrange(400))]
+        table, ends = packing.plan(np.bincount(lengths, minlength=65)), Counter()
+        for length, n in sorted(Counter(lengths).items()):
+            mine = table[table["length"] == length]
+            assert mine["first"].iloc[0] == 0
+            for row, end in zip(mine.itertuples(), [*mine["first"][1:], n]):
+                for nth in range(end - row.first):
+                    place = row.sequence + nth // row.per, row.offset + nth % row.per * length
+                    ends[place] += length
+        by_sequence = {}
+        for (sequence, offset), length in sorted(ends.items()):
+            assert by_sequence.get(sequence, 0) == offset
+            by_sequence[sequence] = offset + length
+        assert max(by_sequence.values(), default=0) <= 64 and sum(by_sequence.values()) == sum(lengths)
+        assert len(by_sequence) <= best_fit_decreasing(lengths, 64)
+
+
+def test_packed_ids_are_those_of_the_tokenizers_library(spark, folder, texts):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = {(r["doc_id"], r["piece"]): r for r in packing.packed_documents(spark, folder).collect()}
+    for i, text in enumerate(texts):
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]
+        ends = list(range(len(ids), 0, -packing.CAPACITY))[::-1]
+        for piece, (start, end) in enumerate(zip([0, *ends], ends)):
+            row = rows.pop((i, piece))
+            assert (row["start"], row["length"], row["ids_crc32"]) == (start, end - start, crc32(np.array(ids[start:end], "<u4").tobytes()))
+    assert not rows
+
+
 def test_packing_loses_and_overlaps_nothing(spark, folder, texts):
     rows = packing.packed_documents(spark, folder).collect()
     encode = tiktoken.Encoding.encode_ordinary
