@@ -135,7 +135,7 @@ def json_value_sum(col: ColumnOrName) -> Column:
 
     Members whose value is not a number (strings, booleans, null, arrays,
     objects) are ignored.  Null when the text is null, is not valid JSON, is
-    not an object, or has no numeric member.  Parsing goes through Spark's
+    not an object, names a member twice, or has no numeric member.  Parsing goes through Spark's
     VARIANT type, which keeps the JSON type of every member, so a quoted
     ``"3"`` is not mistaken for the number 3.
     """

@@ -182,16 +182,13 @@ def write_lines(
 ) -> None:
     """Unquoted delimited (or templated) text.
 
-    With ``single_file`` the rows are range-sorted and then gathered into one
-    ordered file; the sort runs distributed and only the final write is one
-    task, which is what a single ordered output file requires.
+    With ``single_file`` one task sorts and writes all rows, which a single file
+    in a sure order requires; the sort spills to disk if need be.
     """
-    out = df
+    out = df.repartition(1) if single_file else df
     if order_by:
-        out = out.orderBy(*order_by)
+        out = out.sortWithinPartitions(*order_by) if single_file else out.orderBy(*order_by)
     lines = format_lines(out, sep=sep, template=template)
-    if single_file:
-        lines = lines.coalesce(1)
     lines.write.mode("overwrite").text(path)
 
 

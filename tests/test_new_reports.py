@@ -6,11 +6,13 @@ import random
 
 import pytest
 
+from tablekit.functions.scalars import json_value_sum
 from tablekit.operators import text
-from tablekit.operators.distributions import weekday_forecast
+from tablekit.operators.distributions import histogram, weekday_forecast
 from tablekit.operators.text import class_scores
 from tablekit.operators.windows import with_sorted_position
 from tablekit.plans import books, businesses, pages, review_text
+from tablekit.sources.files import read_table, write_lines, write_table
 from tests.oracle import assert_same_rows
 
 REPORTS = [
@@ -64,3 +66,28 @@ def test_forecast_ignores_missing_days(spark):
     table = spark.createDataFrame([("p", *row.values())], "page string, " + ", ".join(f"{d} long" for d in days))
     found = {str(r["date"]): r["forecast"] for r in weekday_forecast(table, "page").collect()}
     assert len(found) == 60 and found["2017-01-01"] == found["2017-01-08"] == 6.5 and found["2017-01-02"] is None
+
+
+def test_an_object_that_names_a_member_twice_has_no_sum(spark):
+    rows = spark.createDataFrame([('{"a": 1, "b": 2.5, "c": "3"}',), ('{"a": 1, "a": 2}',)], "t string")
+    assert [r[0] for r in rows.select(json_value_sum("t")).collect()] == [3.5, None]
+
+
+def test_a_table_is_read_from_the_catalog(spark):
+    write_table(spark.createDataFrame([(1, "a"), (2, None)], "id int, name string"), "stored_rows")
+    assert sorted(map(tuple, read_table(spark, "stored_rows").collect())) == [(1, "a"), (2, None)]
+
+
+def test_a_histogram_with_one_extreme_value(spark):
+    values = spark.createDataFrame([(1,), (2,), (250_000,)], "v int")
+    found = {r["bin_center"]: r["n"] for r in histogram(values, "v", 1).collect()}
+    assert sorted(found) == list(range(1, 250_001)) and sum(found.values()) == 3 and found[250_000] == 1
+
+
+def test_a_single_file_is_in_order(spark, tmp_path):
+    numbers = [i * 7919 % 10_007 for i in range(10_007)]
+    write_lines(spark.createDataFrame([(i,) for i in numbers], "i int").repartition(16), f"{tmp_path}/out", order_by=["i"], single_file=True)
+    parts = [name for name in os.listdir(f"{tmp_path}/out") if name.startswith("part-")]
+    assert len(parts) == 1
+    with open(f"{tmp_path}/out/{parts[0]}") as lines:
+        assert [int(line) for line in lines] == sorted(numbers)
