@@ -6,7 +6,8 @@ name that the corpus only shows beside one address identifies its owner.  Corpus
 co-occurrence measures this.  The pointwise mutual information of a term and an
 entity, divided by the information content of the entity, is the share of the
 entity that the term reveals.  Terms above a threshold are protected as well, in
-every document that holds them.
+every document that holds them.  One or two sightings are too few to tell a name
+from a rare word by counts alone, so such a term must also be written as a name.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from tablekit.session import materialize
 KINDS = ("email", "ip", "card", "phone")
 #: Share of an entity's information from which a term counts as disclosing it.
 DISCLOSURE = 0.9
-#: Different surroundings in which a term must stand near an entity; copies of a text count once.
+#: Different surroundings in which a term must stand near an entity, unless it is always written as a name there;
+#: copies of a text count once.
 SUPPORT = 3
 #: Words on either side of an entity that count as near, and the characters searched for them.
 NEAR, REACH = 6, 120
@@ -87,17 +89,36 @@ def _term(word: str) -> str:
     return word.strip(_EDGES).lower()
 
 
-def _nearby(text: str, spans: list[Span]) -> Iterator[tuple[str, str, int]]:
-    """Entity, term and a hash of the surroundings, for every word near an entity that is no personal data itself."""
+def _names(text: str) -> set[str]:
+    """The terms of a text that are written as names: capitalised within a sentence, or before a capitalised word."""
+    found = set()
+    for line in text.split("\n"):
+        words = line.split()
+        capital = [word.strip(_EDGES)[:1].isupper() for word in words]
+        for k, word in enumerate(words):
+            title = k > 0 and capital[k - 1] and len(words[k - 1]) <= 4  # titles and initials end in a full stop too
+            within = k > 0 and (title or words[k - 1][-1] not in ".!?")
+            if capital[k] and (within or any(capital[k + 1 : k + 2])):
+                found.add(_term(word))
+    return found
+
+
+def _nearby(text: str, spans: list[Span]) -> Iterator[tuple[str, str, int, bool]]:
+    """Entity, term, a hash of the surroundings and whether the term is written as a name there.
+
+    Covers every word near an entity that is no personal data itself.
+    """
     starts, ends = [*sorted(a for _, a, _ in spans), len(text)], [0, *sorted(b for _, _, b in spans)]
     for kind, start, end in spans:
-        before = text[max(0, start - REACH, ends[bisect_right(ends, start) - 1]) : start].split()[-NEAR:]
-        after = text[end : min(end + REACH, starts[bisect_left(starts, end)])].split()[:NEAR]
+        left = text[max(0, start - REACH, ends[bisect_right(ends, start) - 1]) : start]
+        right = text[end : min(end + REACH, starts[bisect_left(starts, end)])]
+        before, after = left.split()[-NEAR:], right.split()[:NEAR]
+        names = _names(left) | _names(f"x{right}")  # the entity itself begins the sentence or line
         around = crc32(" ".join([*before, "", *after]).encode("utf-8", "surrogatepass"))
         entity = text[start:end].lower() if kind == "email" else "".join(_DIGIT.findall(text[start:end]))
         for term in {_term(w) for w in (*before, *after)}:
             if len(term) > 2 and not _DIGIT.search(term):
-                yield f"{kind}:{entity}", term, around
+                yield f"{kind}:{entity}", term, around, term in names
 
 
 def _term_bits(terms: DataFrame) -> np.ndarray:
@@ -130,10 +151,12 @@ def disclosing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(i, *row) for i, text in zip(batch["id"], batch["text"]) if (spans := personal_data(text)) for row in _nearby(text, spans)]
-            yield pd.DataFrame(rows, columns=["id", "entity", "term", "around"])
+            yield pd.DataFrame(rows, columns=["id", "entity", "term", "around", "named"])
 
-    beside = materialize(texts.mapInPandas(near, "id string, entity string, term string, around long"), "beside")
-    pairs = beside.groupBy("entity", "term", "around").agg(F.count("*").alias("n")).groupBy("entity", "term").agg(F.count("*").alias("n_around"), F.sum("n").alias("n_both")).where(F.col("n_around") >= SUPPORT)
+    beside = materialize(texts.mapInPandas(near, "id string, entity string, term string, around long, named boolean"), "beside")
+    surroundings = beside.groupBy("entity", "term", "around").agg(F.count("*").alias("n"), F.every("named").alias("named"))
+    pairs = surroundings.groupBy("entity", "term").agg(F.count("*").alias("n_around"), F.sum("n").alias("n_both"), F.every("named").alias("named"))
+    pairs = pairs.where((F.col("n_around") >= SUPPORT) | F.col("named"))
     pairs = materialize(pairs, "pairs")
 
     candidates = spark.sparkContext.broadcast(_term_bits(pairs))

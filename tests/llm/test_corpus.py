@@ -327,6 +327,21 @@ def test_disclosing_terms_are_protected_in_every_document(spark):
     assert clean[2**60 + 1]["text"] == rows[21][1].replace("Zorblatt,", ",") and clean[30]["text"] == rows[31][1]
 
 
+def test_names_seen_once_are_protected_and_rare_words_stay(spark):
+    # Invented people and addresses: each name and each odd word stands beside one address, in one document only.
+    names = [f"{chr(65 + i % 26)}olt{'aeiou'[i // 26]}k" for i in range(100)]
+    rows = [(i, f"{prose(i, 20, 'k')}. Write to {name} at u{i}@mail.example about qu{name.lower()} soon. {prose(i + 200, 20, 'k')}") for i, name in enumerate(names)]
+    rows += [(i, f"{prose(i, 30)} about write soon to at.") for i in range(100, 600)]
+    clean = by_id(private_data.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert not any(name in clean[i]["text"] for i, name in enumerate(names))
+    assert all(f" about qu{name.lower()} soon. " in clean[i]["text"] for i, name in enumerate(names))
+    assert all(clean[i]["text"] == text for i, text in rows[100:])
+
+
+def test_words_written_as_names():
+    assert private_data._names("Ask Dr. Orla Venn. She knows. name: Quill,\nThen go to Brin") == {"ask", "dr", "orla", "venn", "quill", "brin"}
+
+
 def test_words_beside_many_addresses():
     # Invented addresses: thousands in one text, each beside words of its own.
     text = " ".join(f"left{'x' * (i % 3)} u{i}@mail.example, right" for i in range(20000))
