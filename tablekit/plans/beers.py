@@ -27,6 +27,7 @@ from tablekit.operators.regress import (
     predict,
     random_forest,
 )
+from tablekit.operators.trend_band import smooth_band
 from tablekit.operators.windows import filter_group_size, group_argmax, with_sorted_position
 from tablekit.session import materialize
 from tablekit.sources.drops import latest_records, load_drops, parse_csv_drops
@@ -184,6 +185,11 @@ def abv_ibu_trend(spark: SparkSession, folder: str) -> DataFrame:
     return smooth(merged_beers(spark, folder), "ibu", "abv", span=0.75, points=80).orderBy("grid_index")
 
 
+def abv_ibu_trend_band(spark: SparkSession, folder: str) -> DataFrame:
+    """The trend of ABV against IBU with its 95% confidence band."""
+    return smooth_band(merged_beers(spark, folder), "ibu", "abv", span=0.75, points=80)
+
+
 # -- models -------------------------------------------------------------------
 
 def _model_rows(spark: SparkSession, folder: str) -> DataFrame:

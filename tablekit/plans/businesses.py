@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from tablekit.operators.distributions import box_stats, histogram, integer_histogram
 from tablekit.operators.overlap import most_similar_sets
 from tablekit.operators.reshape import split_explode
+from tablekit.operators.spelling import near_equal_pairs, tidy
 from tablekit.session import materialize
 from tablekit.sources.files import table, write_csv, write_lines, write_table
 
@@ -215,8 +216,7 @@ def city_spelling_merge(spark: SparkSession, folder: str) -> DataFrame:
     Spellings mean the same city if they only differ in case or in spaces.  The
     commonest one is that of most businesses, equals in binary order.
     """
-    same = F.regexp_replace(F.trim(F.lower("city")), " +", " ")
-    counts = businesses(spark, folder).groupBy("state", "city").agg(F.count(F.lit(1)).alias("n_businesses")).withColumn("same", same).where("same <> ''")
+    counts = businesses(spark, folder).groupBy("state", "city").agg(F.count(F.lit(1)).alias("n_businesses")).withColumn("same", tidy("city")).where("same <> ''")
     best = Window.partitionBy("state", "same").orderBy(F.col("n_businesses").desc(), "city")
     return counts.select("state", "city", F.first("city").over(best).alias("main_city"), "n_businesses")
 
@@ -230,6 +230,15 @@ SELECT state, city, first_value(city) OVER (PARTITION BY state, same ORDER BY n_
 """
 
 
+def business_duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Businesses of one city that may be the same one entered twice: their names are at most two edits apart.
+
+    Case and extra spaces don't count, neither in names nor in cities.
+    """
+    places = businesses(spark, folder).select("business_id", "state", tidy("city").alias("city"), tidy("name").alias("name")).where("city <> ''")
+    return near_equal_pairs(places, "business_id", "name", ["state", "city"]).withColumnsRenamed({"a": "business_a", "b": "business_b"})
+
+
 # -- business directory summaries --------------------------------------------
 
 def business_star_histograms(spark: SparkSession, folder: str) -> DataFrame:

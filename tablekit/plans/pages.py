@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tablekit.functions.scalars import weekday_name
-from tablekit.operators.distributions import deseasonalize, forecast_error, weekday_forecast
+from tablekit.operators.distributions import above_usual, deseasonalize, forecast_error, weekday_forecast
 from tablekit.operators.order import top_with_ties
 from tablekit.operators.reshape import date_columns, row_stats, series_generator, wide_to_series
 from tablekit.operators.windows import ecdf
@@ -294,3 +294,30 @@ PAGE_VIEW_FORECAST_ERROR_SQL = _FORECAST_SQL.format(skip=60) + """
 SELECT count(*)::BIGINT AS n, avg(abs(forecast - views)) AS mean_absolute_error
 FROM f JOIN v ON v.page = f.page AND v.day = f.view_date WHERE forecast IS NOT NULL
 """
+
+
+def daily_trending_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each day, the ``k`` pages whose views rose most above their median of the 28 days before.
+
+    Pages with missing days count too; equal rises are ranked by page.
+    """
+    best = Window.partitionBy("date").orderBy(F.col("rise").desc(), "page", F.col("value").desc())
+    ranked = above_usual(page_views(spark, folder), "page").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select(F.col("date").alias("view_date"), "rank", "page", F.col("value").cast("long").alias("views"), "usual", "rise")
+
+
+DAILY_TRENDING_PAGES_SQL = """
+WITH n AS (SELECT row_number() OVER () AS row, * FROM page_views),
+v AS (
+  SELECT row, page, strptime(day, 'd_%Y_%m_%d')::DATE AS view_date, views
+  FROM (UNPIVOT n ON COLUMNS('^d_[0-9]') INTO NAME day VALUE views)
+),
+u AS (
+  SELECT *, median(views) OVER (PARTITION BY row ORDER BY view_date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS usual FROM v
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY view_date ORDER BY views - usual DESC, page NULLS FIRST, views DESC) AS rank
+  FROM u WHERE views IS NOT NULL AND usual IS NOT NULL
+)
+SELECT view_date, rank::INT AS rank, page, views::BIGINT AS views, usual, views - usual AS rise FROM r WHERE rank <= 10
+"""
