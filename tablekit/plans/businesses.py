@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from tablekit.operators.distributions import box_stats, histogram, integer_histogram
 from tablekit.operators.overlap import most_similar_sets
+from tablekit.operators.ratings import fair_ratings
 from tablekit.operators.reshape import split_explode
 from tablekit.operators.spelling import near_equal_pairs, tidy
 from tablekit.session import materialize
@@ -179,6 +180,12 @@ SELECT business_id, rank::INT AS rank, other_id, n_shared, similarity FROM (
 """
 
 
+def business_fair_stars(spark: SparkSession, folder: str) -> DataFrame:
+    """Every business's stars, corrected for how lenient or strict its reviewers are elsewhere."""
+    rated = unique_reviews(reviews(spark, folder).select("review_id", "user_id", "business_id", "stars"))
+    return fair_ratings(rated, "user_id", "business_id", "stars").withColumnsRenamed({"n": "n_rated", "mean": "mean_stars", "fair": "fair_stars"})
+
+
 def reviewer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Of the reviewers who began in a month, how many wrote in each month since, months without any included.
 
