@@ -57,9 +57,10 @@ def near_equal_pairs(df: DataFrame, id_col: str, text_col: str, by: Sequence[str
     sought = f"concat(if({n} <= {LONG + EDITS}, {_shortened('text')}, array()), if({n} > {LONG}, {moved}, array()))"
     left = texts.select(*keys, F.col("text").alias("one"), F.explode(F.array_distinct(F.expr(own))).alias("hash"))
     right = texts.select(*keys, F.col("text").alias("other"), F.explode(F.array_distinct(F.expr(sought))).alias("hash"))
-    met = left.join(right, [*keys, "hash"]).where("one < other").select(*keys, "one", "other").distinct()
+    # a few bytes of text have hundreds of hashes, which the planner doesn't foresee: it must not send them to every task
+    met = left.hint("merge").join(right, [*keys, "hash"]).where("one < other").select(*keys, "one", "other").distinct()
     near = met.withColumn("edits", F.levenshtein("one", "other", EDITS)).where("edits >= 0")
-    first, second = (rows.withColumnsRenamed({"id": i, "text": t}) for i, t in (("x", "one"), ("y", "other")))
+    first, second = (rows.withColumnsRenamed({"id": i, "text": t}).hint("merge") for i, t in (("x", "one"), ("y", "other")))
     unlike = near.join(first, [*keys, "one"]).join(second, [*keys, "other"]).where("x <> y").select("x", "y", "edits")
     alike = first.join(second.withColumnRenamed("other", "one"), [*keys, "one"]).where("x < y").select("x", "y", F.lit(0).alias("edits"))
     pairs = unlike.union(alike)

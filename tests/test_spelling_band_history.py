@@ -63,6 +63,12 @@ def test_business_duplicates(spark, part):
     assert {(r["business_a"], r["business_b"]): r["edits"] for r in found} == near_pairs(rows) and len(found) == len(near_pairs(rows))
 
 
+def test_hashes_of_names_are_not_broadcast(spark, tmp_path):
+    spark.range(50).selectExpr("id", "concat('Name ', id) AS name", "'x' AS town").write.parquet(f"{tmp_path}/names")
+    found = near_equal_pairs(spark.read.parquet(f"{tmp_path}/names"), "id", "name", ["town"])
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def plain_band(x: np.ndarray, y: np.ndarray) -> list:
     """Each observation has a row of its own in the smoothing matrix; quadratics are fitted by least squares."""
     def row(g):
