@@ -9,9 +9,9 @@ checkpoint folder, so lineage stays short and a lost executor only costs
 the current round.
 
 All-pairs work (distances, PAM, silhouettes, linkage) is quadratic in the
-number of rows by definition.  Pairs are generated by an equi-join on
-pairs of hash blocks, never by a cartesian product, so every task gets a
-bounded slice of the pair space.
+number of rows by definition.  A table of distances is made by an equi-join on
+pairs of hash blocks, so every task gets a bounded slice of the pair space.
+PAM, silhouettes and linkage also work without such a table; see ``points``.
 """
 
 from __future__ import annotations
@@ -23,14 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tablekit.operators.points import DECIMALS, FEW, PointDistances, linkage_start
 from tablekit.operators.windows import with_position
 from tablekit.session import materialize
 
 
-#: Distances and their sums are compared at this many decimals, so that rounding noise breaks no ties.
-DECIMALS = 9
-
-
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Materialise a working table under the shared checkpoint folder and read it back.
 
@@ -146,14 +143,27 @@ def agglomerate(pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
     Returns ``(step, left_id, right_id, height, size)`` in merge order:
     increasing height, then names.
     """
-    spark = pairs.sparkSession
-    state = _checkpoint(
-        pairs.select(
-            F.col("id_a").alias("a"), F.col("id_b").alias("b"), F.col("distance").cast("double").alias("s"),
-            F.lit(1).cast("long").alias("na"), F.lit(1).cast("long").alias("nb"),
-        )
+    singles = pairs.select(
+        F.col("id_a").alias("a"), F.col("id_b").alias("b"), F.col("distance").cast("double").alias("s"),
+        F.lit(1).cast("long").alias("na"), F.lit(1).cast("long").alias("nb"),
     )
-    merges: list[DataFrame] = []
+    return _finish_tree([], singles, max_rounds)
+
+
+def average_linkage(df: DataFrame, id_col: str, features: Sequence[str], metric: str = "manhattan") -> DataFrame:
+    """The merge table of ``agglomerate`` for the distances between all rows, also for very many of them.
+
+    More than ``FEW`` rows first merge within regions, without a table of all distances.
+    """
+    if df.count() <= FEW:
+        return agglomerate(pairwise_distance(df, id_col, features, metric))
+    return _finish_tree(*linkage_start(df, id_col, features, metric))
+
+
+def _finish_tree(merges: list[DataFrame], pairs: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """Merge all clusters of a pair table ``(a, b, s, na, nb)`` and number these and earlier merges."""
+    spark = pairs.sparkSession
+    state = _checkpoint(pairs)
     rnd = 0
     remaining = state.count()
     while remaining > 0:
@@ -379,7 +389,7 @@ def _nearest(dist: DataFrame, medoids: list[int]) -> DataFrame:
     )
 
 
-def kmedoids(dist: DataFrame, k: int = 3) -> tuple[list[int], float]:
+def kmedoids(dist: DataFrame | PointDistances, k: int = 3) -> tuple[list[int], float]:
     """PAM (BUILD then SWAP) over a full distance table ``(id_a, id_b, distance)`` with both orders and self pairs.
 
     BUILD takes the row with the least distance sum, then repeatedly the row
@@ -389,6 +399,8 @@ def kmedoids(dist: DataFrame, k: int = 3) -> tuple[list[int], float]:
     the distance table (times k for SWAP); only k ids and a total reach the
     driver.  Returns ``(medoids, total)``.
     """
+    if isinstance(dist, PointDistances):
+        return dist.medoids(k)
     dist = _checkpoint(dist)
     first = dist.groupBy("id_b").agg(F.round(F.sum("distance"), DECIMALS).alias("t")).orderBy("t", "id_b").first()
     if first is None:
@@ -429,17 +441,17 @@ def kmedoids(dist: DataFrame, k: int = 3) -> tuple[list[int], float]:
     return sorted(medoids), float(total)
 
 
-def assign_to_medoids(dist: DataFrame, medoids: Sequence[int]) -> DataFrame:
+def assign_to_medoids(dist: DataFrame | PointDistances, medoids: Sequence[int]) -> DataFrame:
     """Each row's nearest medoid (ties to the lowest medoid id); clusters 1..k by increasing medoid id."""
     order = {m: i + 1 for i, m in enumerate(sorted(medoids))}
-    near = _nearest(dist, list(medoids))
+    near = _nearest(dist.to(medoids) if isinstance(dist, PointDistances) else dist, list(medoids))
     mapping = near.sparkSession.createDataFrame([(int(m), c) for m, c in order.items()], "m1 long, cluster int")
     return near.join(F.broadcast(mapping), "m1").select(
         F.col("id_a").alias("id"), "cluster", F.col("m1").alias("medoid"), (F.col("id_a") == F.col("m1")).alias("is_medoid")
     )
 
 
-def silhouette(dist: DataFrame, labels: DataFrame) -> DataFrame:
+def silhouette(dist: DataFrame | PointDistances, labels: DataFrame) -> DataFrame:
     """Silhouette ``(b - a) / max(a, b)`` per row, 0 for a row alone in its cluster (Rousseeuw 1987).
 
     ``dist`` holds both orders (self pairs are ignored); ``labels`` is ``(id, cluster)``.
@@ -447,14 +459,11 @@ def silhouette(dist: DataFrame, labels: DataFrame) -> DataFrame:
     """
     lab_b = labels.select(F.col("id").alias("id_b"), F.col("cluster").alias("cb"))
     lab_a = labels.select(F.col("id").alias("id_a"), F.col("cluster").alias("ca"))
-    means = (
-        dist.where(F.col("id_a") != F.col("id_b"))
-        .join(lab_b, "id_b")
-        .groupBy("id_a", "cb")
-        .agg(F.avg("distance").alias("md"))
-        .join(lab_a, "id_a")
-    )
-    per = means.groupBy("id_a", "ca").agg(
+    if isinstance(dist, PointDistances):
+        means = dist.means(labels)
+    else:
+        means = dist.where(F.col("id_a") != F.col("id_b")).join(lab_b, "id_b").groupBy("id_a", "cb").agg(F.avg("distance").alias("md"))
+    per = means.join(lab_a, "id_a").groupBy("id_a", "ca").agg(
         F.max(F.when(F.col("cb") == F.col("ca"), F.col("md"))).alias("a"),
         F.min(F.when(F.col("cb") != F.col("ca"), F.col("md"))).alias("b"),
     )

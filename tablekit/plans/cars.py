@@ -16,6 +16,7 @@ from tablekit.operators.aggregate import crosstab
 from tablekit.operators.cluster import (
     agglomerate,
     assign_to_medoids,
+    average_linkage,
     cut_tree,
     heatmap_cells,
     kmeans,
@@ -26,6 +27,7 @@ from tablekit.operators.cluster import (
     silhouette,
     standardize,
 )
+from tablekit.operators.points import PointDistances
 from tablekit.sources.files import table
 
 CAR_SCHEMA = (
@@ -74,7 +76,7 @@ def car_average_linkage(spark: SparkSession, folder: str) -> DataFrame:
 def car_hclust_groups(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
     """Clusters 1..k from cutting the average-linkage tree, numbered by smallest car id."""
     cars = kept_cars(spark, folder)
-    merges = agglomerate(pairwise_distance(cars, "car_id", FEATURES, "manhattan"))
+    merges = average_linkage(cars, "car_id", FEATURES, "manhattan")
     return cut_tree(merges, cars.select("car_id"), k, id_col="car_id")
 
 
@@ -96,14 +98,14 @@ def car_cluster_country_table(spark: SparkSession, folder: str) -> DataFrame:
     return crosstab(joined, "cluster", "country").select("cluster", "country", "n")
 
 
-def _kmedoid_labels(cars: DataFrame, standardized: bool, metric: str) -> tuple[DataFrame, DataFrame, list[int]]:
+def _kmedoid_labels(cars: DataFrame, standardized: bool, metric: str) -> tuple[DataFrame, PointDistances, list[int]]:
     if standardized:
         pts = standardize(cars, FEATURES, Z_NAMES, keep=["car_id"])
         feats = Z_NAMES
     else:
         pts = cars.select("car_id", *FEATURES)
         feats = FEATURES
-    dist = pairwise_distance(pts, "car_id", feats, metric, both_directions=True, include_self=True)
+    dist = PointDistances(pts, "car_id", feats, metric)
     medoids, _total = kmedoids(dist, K)
     labels = assign_to_medoids(dist, medoids)
     return labels, dist, medoids
