@@ -533,7 +533,7 @@ def heatmap_cells(df: DataFrame, id_col: str, features: Sequence[str], metric: s
     """``(id, feature, z, row_order)``: z-scores with rows in the leaf order of an average-linkage tree on them."""
     zcols = [f"__z{i}" for i in range(len(features))]
     z = standardize(df, features, zcols, keep=[id_col])
-    merges = agglomerate(pairwise_distance(z, id_col, zcols, metric))
+    merges = average_linkage(z, id_col, zcols, metric)
     order = leaf_order(merges, z.select(id_col), id_col=id_col)
     cells = z.select(
         id_col,

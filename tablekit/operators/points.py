@@ -262,11 +262,20 @@ def _merge_in_regions(points: DataFrame, clusters: DataFrame, n_clusters: int, n
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             c = np.array(frame["centre"].tolist(), "float64").reshape(len(frame), -1)
-            region, margin = np.zeros(len(c), int), np.zeros(len(c))
+            region = np.zeros(len(c), int)
             for i, (a, b) in enumerate(zip(low, high)):
-                inside = ((a < c) & (c <= b)).all(axis=1)
-                region[inside], margin[inside] = i, np.minimum(c[inside] - a, b - c[inside]).min(axis=1)
-            yield pd.DataFrame({"cluster": frame["cluster"], "region": region, "margin": margin})
+                region[((a < c) & (c <= b)).all(axis=1)] = i
+            yield pd.DataFrame({"id": frame["cluster"], "cluster": region, "weight": 1.0, "v": frame["centre"]})
+
+    def nearest_outside(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = {}
+        for frame in frames:
+            for row in frame.itertuples():
+                (ids, regions, _, v), (_, others, _, w) = _unpack(row), _unpack(row, "_2")
+                least = np.concatenate([np.where(regions[s, None] == others, np.inf, distances(v[s], w, metric)).min(axis=1) for s in _slices(v, w)])
+                found[row.block] = ids, regions, np.minimum(least, found[row.block][2]) if row.block in found else least
+        for ids, regions, least in found.values():
+            yield pd.DataFrame({"cluster": ids, "region": regions, "margin": least})
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["cluster", "id"])
@@ -282,7 +291,8 @@ def _merge_in_regions(points: DataFrame, clusters: DataFrame, n_clusters: int, n
         columns = ["kind", "id", "cluster", "weight", "v", "height"]
         return pd.concat([frame[columns], made[columns]]) if merges else frame[columns]
 
-    placed = clusters.mapInPandas(place, "cluster long, region int, margin double")
+    centres = pack(clusters.mapInPandas(place, "id long, cluster long, weight double, v array<double>"))
+    placed = _meet(centres).mapInPandas(nearest_outside, "cluster long, region long, margin double").groupBy("cluster", "region").agg(F.min("margin").alias("margin"))
     return points.join(placed, "cluster").groupBy("region").applyInPandas(merge, "kind string, id long, cluster long, weight double, v array<double>, height double")
 
 
@@ -292,9 +302,9 @@ def linkage_start(df: DataFrame, id_col: str, features: Sequence[str], metric: s
     Returns tables of merges ``(left_id, right_id, height, size)`` and one of pairs ``(a, b, s, na, nb)``.
 
     A region holds the clusters whose centres lie in it.  The mean distance of two
-    clusters is at least that of their centres, so the way from a centre to the border is a
-    lower bound for everything outside, however it merges.  Below it, mutually nearest
-    clusters of a region merge in the whole tree too.  Borders move from turn to turn.
+    clusters is at least that of their centres, so the nearest centre outside the region
+    gives a lower bound for everything there, however it merges.  Below it, mutually
+    nearest clusters of a region merge in the whole tree too.  Borders move from turn to turn.
     """
     width = len(features)
     v = F.array(*[F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in features])
