@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tablekit.operators.aggregate import crosstab
 from tablekit.operators.cluster import (
-    agglomerate,
     assign_to_medoids,
     average_linkage,
     cut_tree,
@@ -70,7 +69,7 @@ CAR_MANHATTAN_DISTANCES_SQL = f"WITH {_KEPT_SQL} SELECT a.car_id AS id_a, b.car_
 
 def car_average_linkage(spark: SparkSession, folder: str) -> DataFrame:
     """Average-linkage merge table on Manhattan distances of raw features."""
-    return agglomerate(car_manhattan_distances(spark, folder))
+    return average_linkage(kept_cars(spark, folder), "car_id", FEATURES, "manhattan")
 
 
 def car_hclust_groups(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
