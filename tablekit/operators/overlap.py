@@ -1,43 +1,90 @@
 """Sets with the most similar members, for many sets of very different sizes.
 
 Counting shared members pair by pair costs the square of the number of sets that a
-member belongs to.  So members of few sets are counted first.  What they show is a
-lower bound of each similarity, and it tells which sets can still gain a partner
-through the members of very many sets; only those meet the others there.
+member belongs to.  These pairs are never written or moved.  The sets are dealt over
+blocks, every block gets the list of sets of each member that occurs in it, once, and
+its task counts the pairs a few sets at a time and keeps only the best.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tablekit.operators.windows import with_sorted_position
 from tablekit.session import materialize
 
+#: Members of sets in a block on average; small tables are dealt over up to ``BLOCKS`` smaller ones.
+BLOCK_ROWS, BLOCKS = 250_000, 32
+#: Pairs that a task counts at once.
+PAIRS = 2_000_000
+#: Members beyond which a set is dealt over all blocks, which then return all its counts.
+LARGE = 10_000
 
-def _similarity(shared: Column) -> Column:
-    return shared / (F.col("size") + F.col("other_size") - shared)
 
+def _starts(sorted_values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.r_[True, sorted_values[1:] != sorted_values[:-1]])
 
-def _shared(left: DataFrame, right: DataFrame, together: int) -> DataFrame:
-    """Pairs of a set on the left and one on the right with the number of members that both hold.
 
-    A member of many sets is dealt over blocks, so that no task pairs more than about
-    ``together`` sets with as many others.
-    """
-    blocks = F.ceil(F.col("reach") / together).cast("int")
-    own = F.pmod(F.xxhash64("item"), blocks).cast("int")
-    every = F.sequence(F.lit(0), blocks - 1)
-    a = left.select("member", "item", "size", own.alias("i"), F.explode(every).alias("j"))
-    b = right.select("member", F.explode(every).alias("i"), own.alias("j"), F.col("item").alias("other"), F.col("size").alias("other_size"))
-    pairs = a.join(b, ["member", "i", "j"]).where("item <> other")
-    return pairs.groupBy("item", "other", "size", "other_size").agg(F.count(F.lit(1)).alias("n"))
+def _within(groups: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each row the number of chosen rows of its group before it; groups are in order."""
+    before, starts = np.cumsum(chosen) - chosen, _starts(groups)
+    return before - np.repeat(before[starts], np.diff(np.r_[starts, len(groups)]))
+
 
+def _best_partners(batches: Iterator[pa.RecordBatch], k: int, large: int, together: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` most similar partners of each set in a block, or all partners of a large set.
+
+    A row holds the sets of the block with a certain member (``items``, ``sizes``) and
+    sets anywhere with that member (``others``, ``other_sizes``).  About ``together``
+    pairs are counted at once.
+    """
+    rows = [b for b in batches if b.num_rows]
+    if not rows:
+        return
+    table = pa.Table.from_batches(rows).combine_chunks()
+    items, sizes, others, other_sizes = (table[c].combine_chunks() for c in ("items", "sizes", "others", "other_sizes"))
+    lengths = others.value_lengths().to_numpy()
+    begins = np.cumsum(lengths, dtype="int64") - lengths
+    # partners are numbered by size, then name: of those that share one member with a set, the first are the best
+    names, first, at = np.unique(others.flatten().to_numpy(), return_index=True, return_inverse=True)
+    size_of = other_sizes.flatten().to_numpy()[first]
+    order = np.lexsort((names, size_of))
+    place = np.empty(len(order), "int64")
+    place[order] = np.arange(len(order))
+    at, names, size_of = place[at], names[order], size_of[order].astype("int64")
 
-def _ranked(pairs: DataFrame, k: int) -> DataFrame:
-    """The ``k`` most similar partners of each set, equals in the order of their names."""
-    best = Window.partitionBy("item").orderBy(F.col("similarity").desc(), "other")
-    return pairs.withColumn("similarity", _similarity(F.col("n"))).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    item, row = items.flatten().to_numpy(), np.repeat(np.arange(len(items)), items.value_lengths().to_numpy())
+    by_item = np.argsort(item, kind="stable")
+    item, row, size = item[by_item], row[by_item], sizes.flatten().to_numpy()[by_item].astype("int64")
+    heads = _starts(item)
+    ends = np.r_[heads[1:], len(item)]
+    pairs = np.cumsum(np.add.reduceat(lengths[row], heads, dtype="int64"))
+    cuts = _starts(pairs // together)
+    for start, end in zip(cuts, np.r_[cuts[1:], len(heads)]):
+        part = slice(heads[start], ends[end - 1])
+        width = lengths[row[part]]
+        number = np.repeat(np.arange(end - start), ends[start:end] - heads[start:end])
+        listed = np.arange(width.sum()) + np.repeat(begins[row[part]] - np.cumsum(width, dtype="int64") + width, width)
+        code, n = np.unique(np.repeat(number, width) * len(names) + at[listed], return_counts=True)
+        own, other = np.divmod(code, len(names))
+        its_name, its_size = item[heads[start:end]][own], size[heads[start:end]][own]
+        whole = its_size > large
+        keep = (names[other] != its_name) & (whole | (n > 1) | (_within(own, (n == 1) & (names[other] != its_name)) < k))
+        own, other, n, its_name, its_size, whole = (x[keep] for x in (own, other, n, its_name, its_size, whole))
+        if not len(own):
+            continue
+        best = np.lexsort((names[other], -n / (its_size + size_of[other] - n), own))
+        best = best[whole[best] | (_within(own[best], np.ones(len(best), "int64")) < k)]
+        columns = its_name[best], names[other[best]], its_size[best], size_of[other[best]], n[best]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "size", "other_size", "n"])
 
 
 def most_similar_sets(rows: DataFrame, item: str, member: str, k: int = 10, crowded: int = 1000) -> DataFrame:
@@ -48,34 +95,24 @@ def most_similar_sets(rows: DataFrame, item: str, member: str, k: int = 10, crow
     ``similarity``; an item without a shared member has no row.  Repeated rows change
     nothing and rows with a null are ignored.
 
-    Members of more than ``crowded`` items come last.  An item needs all their pairs
-    only if they make up a larger part of it than its k-th best similarity so far.  For
-    any other item they are only looked up for partners that can still reach its list.
+    The items of a member of more than ``crowded`` are listed in several rows.
     """
     owned = rows.select(F.col(item).alias("item"), F.col(member).alias("member")).where("item is not null and member is not null").distinct()
-    reach = owned.groupBy("member").agg(F.count(F.lit(1)).alias("reach"))
-    reached = owned.join(reach, "member")
-    sizes = reached.groupBy("item").agg(F.count(F.lit(1)).alias("size"), F.count_if(F.col("reach") > crowded).alias("late"))
-    held = materialize(reached.join(sizes, "item"), "sets")
-    first = held.where(F.col("reach") <= crowded)
-    late = held.where(F.col("reach") > crowded)
-    pairs = _shared(first, first, crowded)
-    if not late.isEmpty():
-        pairs = materialize(pairs, "shared-members")
-        kth = _ranked(pairs, k).where(F.col("rank") == k).select("item", F.col("similarity").alias("least"))
-        known = materialize(late.join(kth, "item", "left"), "crowded-members")
-        undecided = F.coalesce(F.col("late") / F.col("size") >= F.col("least"), F.lit(True))
-        gained = _shared(known.where(undecided), late, crowded)
-        decided = known.where(~undecided).select("item", "member", "late", "least")
-        limits = decided.select("item", "late", "least").distinct()
-        hopeful = pairs.join(limits, "item").where(_similarity(F.least(F.col("n") + F.col("late"), "size", "other_size")) >= F.col("least"))
-        checked = (
-            hopeful.select("item", "other", "size", "other_size")
-            .join(decided.select("item", "member"), "item")
-            .join(late.select(F.col("item").alias("other"), "member"), ["other", "member"])
-            .groupBy("item", "other", "size", "other_size")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        keys = ["item", "other", "size", "other_size"]
-        pairs = pairs.unionByName(gained).unionByName(checked).groupBy(*keys).agg(F.sum("n").alias("n"))
-    return _ranked(pairs, k).select(F.col("item").alias(item), F.col("rank").cast("int").alias("rank"), "other", F.col("n").alias("n_shared"), "similarity")
+    owned = materialize(owned, "sets")
+    n_rows = owned.count()
+    blocks = max(1, min(BLOCKS, n_rows // 5000), -(-n_rows // BLOCK_ROWS))
+    named = with_sorted_position(owned.groupBy("item").agg(F.count(F.lit(1)).cast("int").alias("size")), ["item"], name="no")
+    nth = F.row_number().over(Window.partitionBy("member").orderBy("no"))
+    held = owned.join(named, "item").select("member", F.col("no").cast("int").alias("no"), "size").withColumn("part", F.floor((nth - 1) / crowded))
+    lists = held.groupBy("member", "part").agg(F.collect_list("no").alias("others"), F.collect_list("size").alias("other_sizes"))
+    block = F.pmod(F.xxhash64("no", F.when(F.col("size") > LARGE, F.col("member"))), F.lit(blocks)).cast("int")
+    here = held.groupBy("member", block.alias("block")).agg(F.collect_list("no").alias("items"), F.collect_list("size").alias("sizes"))
+    met = here.join(lists, "member").where("size(others) > 1 or items <> others").select("block", "items", "sizes", "others", "other_sizes")
+    best_partners = partial(_best_partners, k=k, large=LARGE, together=PAIRS)
+    found = met.repartitionById(blocks, "block").drop("block").mapInArrow(best_partners, "a long, b long, size long, other_size long, n long")
+    counted = found.groupBy("a", "b", "size", "other_size").agg(F.sum("n").alias("n_shared"))
+    similarity = F.col("n_shared") / (F.col("size") + F.col("other_size") - F.col("n_shared"))
+    best = Window.partitionBy("a").orderBy(F.col("similarity").desc(), "b")
+    ranked = counted.withColumn("similarity", similarity).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    of_a, of_b = named.select(F.col("no").alias("a"), F.col("item").alias(item)), named.select(F.col("no").alias("b"), F.col("item").alias("other"))
+    return ranked.join(of_a, "a").join(of_b, "b").select(item, F.col("rank").cast("int").alias("rank"), "other", "n_shared", "similarity")

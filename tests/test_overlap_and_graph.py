@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tablekit.operators import overlap
 from tablekit.operators.graph import connected_groups, linked_counts, steps_from
 from tablekit.operators.overlap import most_similar_sets
 from tablekit.operators.ratings import margin_ratings
@@ -45,6 +46,34 @@ def test_similar_sets_with_members_of_very_many_sets(spark, crowded):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_similar_sets_dealt_over_many_blocks(spark, monkeypatch):
+    rng = random.Random(5)
+    table = spark.createDataFrame([(f"s{min(rng.randrange(80), rng.randrange(80)):02}", rng.randrange(50)) for _ in range(900)], "item string, member int")
+    whole = sorted(map(tuple, most_similar_sets(table, "item", "member", k=3).collect()))
+    for name, value in {"BLOCK_ROWS": 100, "PAIRS": 60, "LARGE": 15}.items():
+        monkeypatch.setattr(overlap, name, value)
+    assert sorted(map(tuple, most_similar_sets(table, "item", "member", k=3, crowded=7).collect())) == whole
+
+
+def rows_shuffled(df):
+    """Rows that the exchanges of a collected table wrote."""
+    todo, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        kind, metrics = node.getClass().getSimpleName(), node.metrics()
+        rows += metrics.apply("shuffleRecordsWritten").value() if metrics.contains("shuffleRecordsWritten") else 0
+        inner = node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan() if kind.endswith("QueryStageExec") else None
+        todo += [inner] if inner else [node.children().apply(i) for i in range(node.children().size())]
+    return rows
+
+
+def test_pairs_of_sets_with_a_common_member_are_not_shuffled(spark):
+    rows = [(f"s{i:03}", m) for i in range(600) for m in (0, i + 1, i // 2 + 1000)]
+    found = most_similar_sets(spark.createDataFrame(rows, "item string, member int"), "item", "member", k=2)
+    assert len(found.collect()) == 1200
+    assert 0 < rows_shuffled(found) < 20 * len(rows)
+
+
 def test_steps_along_a_chain_and_apart_from_it(spark):
     rows = [(i, f"m{i + d:02}") for i in range(12) for d in (0, 1)] + [(3, "m03"), (3, "x"), (99, "alone"), (98, "p"), (98, "q")]
     table = spark.createDataFrame(rows, "film int, name string")
