review_trigram_count: count n-grams in tasks sized by their text

Symptom: Over 0.9 GB of reviews, counting trigrams spilled 3,252 MB to disk, 3.6 times the input.
Evidence: All of it came from the 16 tasks that read the texts. Most trigrams are rare, so each task held nearly all of its own until it ended and ran out of memory.
Fix: If a task has more than 8 million characters, the texts are first dealt over as many tasks as their total length needs. This moves the texts once and adds a pass over their lengths.
Effect: at 1 GB of input CPU 1504 -> 840 s, shuffle 3.18 -> 4.79 GB, spill 2.97 -> 0.00 GB, read 1.24 -> 2.43 GB, longest task 100 -> 6 s, peak JVM execution memory of a task 872 -> 235 MB; at 6 GB of input CPU 8304 -> 3989 s, shuffle 18.46 -> 28.92 GB, spill 18.48 -> 0.00 GB, read 7.43 -> 14.59 GB, longest task 193 -> 9 s, peak JVM execution memory of a task 872 -> 369 MB; with hot keys, at 1 GB of input CPU 1418 -> 708 s, shuffle 3.18 -> 4.79 GB, spill 2.97 -> 0.00 GB, read 1.24 -> 2.43 GB, longest task 92 -> 6 s, peak JVM execution memory of a task 872 -> 235 MB.

@@ -18,7 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.functions.scalars import tokens
-from tablekit.session import materialize
+from tablekit.session import materialize, spread_text
+
+#: Characters of text whose n-grams one task counts.  Most n-grams are rare, so a task
+#: holds nearly all of its own until it ends, in some 20 bytes for each character.
+NGRAM_TASK_CHARS = 8_000_000
 
 
 def _times(times: str | None) -> Column:
@@ -40,8 +44,11 @@ def most_used_word(df: DataFrame, text: str, mode: str = "apostrophe", times: st
 def ngram_count(
     df: DataFrame, text: str, n: int = 3, mode: str = "inner_apostrophe", name: str = "ngram", times: str | None = None
 ) -> DataFrame:
-    """Case-sensitive space-joined n-grams of consecutive tokens within each line (never across a line feed)."""
-    lines = df.select(F.explode(F.split(F.col(text), "\n")).alias("__line"), _times(times))
+    """Case-sensitive space-joined n-grams of consecutive tokens within each line (never across a line feed).
+
+    Large texts are dealt over more tasks first: moving them costs less than spilling their n-grams.
+    """
+    lines = spread_text(df, text, NGRAM_TASK_CHARS).select(F.explode(F.split(F.col(text), "\n")).alias("__line"), _times(times))
     toks = lines.select(tokens("__line", mode).alias("__t"), "__times").where(F.size("__t") >= n)
     grams = toks.select(
         F.explode(

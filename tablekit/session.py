@@ -10,10 +10,12 @@ when the setting is missing.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CONF = "spark.checkpoint.dir"
 
@@ -54,6 +56,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
+def spread_text(df: DataFrame, text: str, chars: int) -> DataFrame:
+    """``df`` dealt over tasks of about ``chars`` characters of ``text``; as it is if no task has more.
+
+    For work that holds many times its text in memory: the number of tasks grows with
+    the texts, not with the files.  This runs a job immediately, which adds up their lengths.
+    """
+    sizes = df.groupBy(F.spark_partition_id().alias("task")).agg(F.sum(F.length(text)).alias("chars"))
+    total, largest = sizes.agg(F.sum("chars"), F.max("chars")).first()
+    return df if (largest or 0) <= chars else df.repartition(math.ceil(total / chars))
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under a fresh folder of the checkpoint root and read it back.
 

@@ -9,6 +9,7 @@ import pytest
 import regex
 
 from tablekit.functions.scalars import tokens
+from tablekit.operators import text as text_operators
 from tablekit.operators.text import distinctive_words, most_used_word, ngram_count, word_count
 from tablekit.plans import review_text as RT
 
@@ -52,6 +53,22 @@ def test_small_cases(spark):
     assert set(scores) == {"a", "b"}
 
 
+def test_ngrams_of_much_text_are_counted_in_more_tasks(spark, monkeypatch):
+    rows = [("a b c d\ne f", 1), (None, 1), ("", 1), ("b c d", 1), ("b c d", -1)] * 20
+    df = spark.createDataFrame(rows, "t string, times int").coalesce(1)
+
+    def counted(frame):
+        found = ngram_count(frame, "t", times="times")
+        return {r["ngram"]: r["n"] for r in found.collect()}, "RoundRobinPartitioning(6)" in found._jdf.queryExecution().toString()
+
+    expected = {"a b c": 20, "b c d": 20}
+    assert counted(df) == (expected, False)
+    monkeypatch.setattr(text_operators, "NGRAM_TASK_CHARS", 80)
+    assert counted(df) == (expected, True)  # 420 characters
+    assert counted(df.where("t is null")) == ({}, False)
+    assert counted(df.where("false")) == ({}, False)
+
+
 @pytest.fixture(scope="module")
 def corpus():
     return _corpus(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
