@@ -1,5 +1,6 @@
 """Corpus operators against plain versions, on small rows made up for the tests."""
 
+import functools
 import hashlib
 import os
 import random
@@ -12,7 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from tablekit.llm import fingerprints, language_id, main_text, packing, passages, private_data, quality_model, rule_ledger, simhash, tokens
+from tablekit.llm import fingerprints, hashing, language_id, main_text, packing, passages, private_data, quality_model, rule_ledger, simhash, tokens
 from tablekit.llm.components import component_roots
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, key string"
@@ -173,6 +174,31 @@ def test_a_word_amid_repetitions_stays(spark):
     assert clean[0]["text"] == texts[0] and clean[1]["text"] == "w3"
 
 
+def test_hashes_of_runs_of_words():
+    hashes = np.random.default_rng(5).integers(0, 2**64, 60, np.uint64)
+    for size in (1, 2, 5, 25, 50, 60, 70):
+        runs = [hashes[i : i + size].tolist() for i in range(max(1, 61 - size))]
+        plain = [functools.reduce(lambda sum_, h: (sum_ * 0x9E3779B97F4A7C15 + h) % 2**64, run, 0) for run in runs]
+        assert hashing.shingle_hashes(hashes, size).tolist() == hashing.mixed(np.array(plain, np.uint64)).tolist()
+    assert len(hashing.shingle_hashes(hashes[:0], 5)) == 0
+
+
+def test_stretches_share_a_representative():
+    everything, nothing = (np.full(passages.BITMAP_BITS // 64, bits, np.uint64) for bits in (2**64 - 1, 0))
+    # Made-up texts: different words, one word again and again, and both.
+    for text in (" ".join(map(str, range(300))), "again " * 200, "again " * 120 + " ".join(map(str, range(90))), "too short", "", None):
+        windows, least = passages.windows_of(text)
+        expected = []
+        for i, representative in enumerate(least.tolist()):
+            if i and representative == least[i - 1] and expected[-1][1] <= 50:
+                expected[-1][1] += 1
+            else:
+                expected.append([i, 1])
+        starts, sizes, hashes = passages.stretches_of(text, everything)
+        assert [list(x) for x in zip(starts.tolist(), sizes.tolist())] == expected and hashes.tolist() == windows.tolist()
+        assert [len(x) for x in passages.stretches_of(text, nothing)] == [0, 0, 0]
+
+
 def test_encoding_joins_halves_exactly(monkeypatch):
     monkeypatch.setattr(tokens, "LEAF", 7)
     bpe, rng = tokens.codec(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")), random.Random(4)
