op1_minhash_fingerprints: look up the bin to copy among the first few of its order

Symptom: Fingerprints took 456 CPU seconds a GB, 403 of them in Python.
Evidence: A text of median length (280 words) leaves more than half of its 512 bins empty. For each empty bin, all filled bins were ranked to find the one to copy, which took over a third of the time of a fingerprint.
Fix: The first eight bins of each bin's fixed order are tried first, and one of them is nearly always filled. Only bins without a filled one among these are ranked as before, so the fingerprints are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 681 -> 548 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5134 -> 3308 s, shuffle 6.86 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 602 -> 467 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -21,6 +21,8 @@ from tablekit.llm.hashing import mixed, shingle_hashes, split_words, word_hashes
 SHINGLE, BINS, BITS = 5, 512, 4
 
 _BORROW = np.random.default_rng(20).permuted(np.tile(np.arange(BINS, dtype=np.uint16), (BINS, 1)), axis=1)
+#: The bins that come first in each bin's order; all but short texts nearly always fill one of them.
+_NEAR = np.argsort(_BORROW, axis=1)[:, :8]
 #: Added to each bin's hash, so that bins which hold the same hash still keep independent bits of it.
 _OWN = np.random.default_rng(21).integers(0, 2**64, BINS, np.uint64)
 _BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
@@ -37,8 +39,14 @@ def bin_codes(text: str | None) -> np.ndarray:
     filled, least = bins[first], np.empty(BINS, np.uint64)
     least[filled] = hashes[first]
     if len(filled) < BINS:
-        empty = np.setdiff1d(np.arange(BINS), filled, assume_unique=True)
-        least[empty] = hashes[first][_BORROW[np.ix_(empty, filled)].argmin(axis=1)]
+        full = np.zeros(BINS, bool)
+        full[filled] = True
+        empty = np.flatnonzero(~full)
+        usable = full[_NEAR[empty]]
+        lenders = _NEAR[empty, usable.argmax(axis=1)]
+        far = np.flatnonzero(~usable.any(axis=1))
+        lenders[far] = filled[_BORROW[np.ix_(empty[far], filled)].argmin(axis=1)]
+        least[empty] = least[lenders]
     return (mixed(least + _OWN) & np.uint64(2**BITS - 1)).astype(np.uint8)
 
 

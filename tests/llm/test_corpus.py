@@ -64,6 +64,18 @@ def test_fingerprints_of_several_columns(spark, texts):
         assert r["before_fingerprint"] == fingerprints.packed(before) and r["before_likeness"] == fingerprints.likeness(codes, before)
 
 
+def test_empty_bins_copy_the_first_filled_one_of_their_order():
+    for n in (1, 3, 40, 400, 5000):
+        text = " ".join(f"w{i}" for i in range(n))
+        hashes = hashing.shingle_hashes(hashing.word_hashes(hashing.split_words(text)), fingerprints.SHINGLE)
+        least = {}
+        for h in sorted(hashes.tolist()):
+            least.setdefault(h >> 55, h)
+        full = [least[min(least, key=lambda at: fingerprints._BORROW[b, at])] if b not in least else least[b] for b in range(fingerprints.BINS)]
+        expected = hashing.mixed(np.array(full, np.uint64) + fingerprints._OWN) & np.uint64(15)
+        assert fingerprints.bin_codes(text).tolist() == expected.tolist(), n
+
+
 def test_large_ids_beside_missing_ones(spark, tmp_path):
     rows = [(2**60 + 1, "some words of a text", "en", 1, 0.5), (None, "more words", "de", 0, 0.5), (2**60 + 1, "the id comes again", None, 1, 0.5), (7, None, "en", 0, 0.5)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, label int, rate double").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
